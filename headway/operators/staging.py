@@ -42,12 +42,12 @@ def stg_stops(raw_stops: DataFrame) -> DataFrame:
     )
 
 
-def timetable_variant(raw: DataFrame, variant: str) -> DataFrame:
-    """Rows of one timetable variant (``feed_variant`` compared exactly)."""
-    return raw.where(F.col("feed_variant") == F.lit(variant))
+def timetable_variant(raw: DataFrame, variant: str | None) -> DataFrame:
+    """Rows of one timetable variant (``feed_variant`` compared exactly); all rows when None."""
+    return raw if variant is None else raw.where(F.col("feed_variant") == F.lit(variant))
 
 
-def stg_trips(raw_trips: DataFrame, variant: str = SUPPLEMENTED) -> DataFrame:
+def stg_trips(raw_trips: DataFrame, variant: str | None = SUPPLEMENTED) -> DataFrame:
     """Typed trips of one timetable variant (the supplemented one by default)."""
     return timetable_variant(raw_trips, variant).select(
         "trip_id", "route_id", "service_id", "trip_headsign",
@@ -57,7 +57,7 @@ def stg_trips(raw_trips: DataFrame, variant: str = SUPPLEMENTED) -> DataFrame:
     )
 
 
-def stg_stop_times(raw_stop_times: DataFrame, variant: str = SUPPLEMENTED) -> DataFrame:
+def stg_stop_times(raw_stop_times: DataFrame, variant: str | None = SUPPLEMENTED) -> DataFrame:
     """Typed stop times; the clock times stay text because they may pass 24:00."""
     return timetable_variant(raw_stop_times, variant).select(
         "trip_id", "stop_id", "arrival_time", "departure_time",
