@@ -64,11 +64,13 @@ def rounded_ratio(numerator: str, denominator: str, scale: int) -> str:
 
     With ``q = scale * numerator``, the rounded hundredths are
     ``sign(q) * ((200 * |q| + n) div (2 * n))``.  The arithmetic runs on
-    ``decimal(38,0)`` so that no sum can overflow; NULL when the count is 0.
+    ``decimal(38,0)`` and integer division, never on doubles, so that no sum
+    can overflow or lose digits; NULL when the count is 0.
     """
     q = f"(CAST({numerator} AS DECIMAL(38,0)) * {scale})"
     n = f"CAST({denominator} AS DECIMAL(38,0))"
-    hundredths = f"sign({q}) * ((200 * abs({q}) + {n}) div (2 * {n}))"
+    magnitude = f"((200 * abs({q}) + {n}) div (2 * {n}))"
+    hundredths = f"(CASE WHEN {q} < 0 THEN -{magnitude} ELSE {magnitude} END)"
     return (
         f"CASE WHEN {denominator} > 0 THEN "
         f"CAST(CAST({hundredths} AS DECIMAL(36,0)) * 0.01BD AS DECIMAL(38,2)) END"

@@ -24,14 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.functions.clock import service_time_to_utc
+from headway.functions.parsing import gtfs_date
 
 MATCHED = "matched"
 UNMATCHED = "unmatched"
 
 
-def realtime_trips(staged_updates: DataFrame) -> DataFrame:
-    """Distinct live trips (trip_id, start_date, route_id); the drifting start_time is ignored."""
-    return staged_updates.select("trip_id", "start_date", "route_id").distinct()
+def _has_text_dates(updates: DataFrame) -> bool:
+    return dict(updates.dtypes)["start_date"] == "string"
+
+
+def realtime_trips(updates: DataFrame) -> DataFrame:
+    """Distinct live trips (trip_id, start_date, route_id); the drifting start_time is ignored.
+
+    Takes staged updates, or raw updates whose ``start_date`` is still text:
+    then the history is first reduced to its distinct text keys and only those
+    few values are parsed, instead of parsing a date on every stored row.
+    Unparseable dates become NULL, so a second, small distinct merges them.
+    """
+    keys = updates.select("trip_id", "start_date", "route_id").distinct()
+    if _has_text_dates(updates):
+        keys = keys.select("trip_id", gtfs_date("start_date").alias("start_date"), "route_id").distinct()
+    return keys
 
 
 def active_static_trips(staged_trips: DataFrame, active_services: DataFrame) -> DataFrame:
@@ -42,12 +56,26 @@ def active_static_trips(staged_trips: DataFrame, active_services: DataFrame) ->
     )
 
 
-def trip_id_suffixes(dated_trips: DataFrame) -> DataFrame:
-    """Every suffix of each dated timetable trip ID, the empty one included."""
+def live_id_lengths(live_trips: DataFrame) -> list[int]:
+    """The distinct lengths of live trip IDs: a handful of small numbers, bounded by the longest ID."""
+    return sorted(row[0] for row in live_trips.select(F.length("trip_id")).distinct().collect() if row[0] is not None)
+
+
+def trip_id_suffixes(dated_trips: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+    """Suffixes of each dated timetable trip ID, the empty one included.
+
+    With ``lengths`` only suffixes of those lengths are produced (a live ID
+    can only equal a suffix of its own length); without, every length is.
+    """
+    if lengths is None:
+        suffix_lengths = F.sequence(F.lit(0), F.length("trip_id"))
+    else:
+        candidates = F.array(*[F.lit(int(n)) for n in lengths]) if lengths else F.array().cast("array<int>")
+        suffix_lengths = F.filter(candidates, lambda n: n <= F.length("trip_id"))
     expanded = dated_trips.select(
         "service_date", "route_id", "service_id",
         F.col("trip_id").alias("static_trip_id"),
-        F.explode(F.sequence(F.lit(0), F.length("trip_id"))).alias("suffix_length"),
+        F.explode(suffix_lengths).alias("suffix_length"),
     )
     return expanded.select(
         "service_date", "route_id", "service_id", "static_trip_id",
@@ -55,14 +83,18 @@ def trip_id_suffixes(dated_trips: DataFrame) -> DataFrame:
     )
 
 
-def realtime_trip_matches(live_trips: DataFrame, dated_trips: DataFrame) -> DataFrame:
-    """Resolve each live trip to the timetable trips it matches; unmatched trips keep one row."""
+def realtime_trip_matches(live_trips: DataFrame, dated_trips: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+    """Resolve each live trip to the timetable trips it matches; unmatched trips keep one row.
+
+    ``lengths``, when given, must contain the length of every live trip ID
+    (see ``live_id_lengths``); it only narrows the suffix expansion.
+    """
     live = live_trips.select(
         F.col("trip_id").alias("realtime_trip_id"),
         F.col("start_date").alias("realtime_trip_start_date"),
         "route_id",
     )
-    suffixes = trip_id_suffixes(dated_trips).select(
+    suffixes = trip_id_suffixes(dated_trips, lengths).select(
         F.col("service_date").alias("realtime_trip_start_date"),
         "route_id",
         F.col("suffix").alias("realtime_trip_id"),
@@ -119,7 +151,8 @@ def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str)
     )
 
 
-def stop_prediction_comparisons(matches: DataFrame, staged_updates: DataFrame, staged_stop_times: DataFrame, tz: str) -> DataFrame:
+def stop_prediction_comparisons(matches: DataFrame, updates: DataFrame, staged_stop_times: DataFrame, tz: str,
+                                schedule: DataFrame | None = None, broadcast_schedule: bool = False) -> DataFrame:
     """Each live stop prediction of a matched trip beside its scheduled arrival.
 
     The prediction joins the match on (trip_id, start_date) and the schedule
@@ -128,16 +161,42 @@ def stop_prediction_comparisons(matches: DataFrame, staged_updates: DataFrame, s
     large prediction history is joined once, on (trip, date, stop).  Repeats
     multiply: a capture stored twice, a trip under two routes, a stop visited
     twice and several candidate trips each add rows.
+
+    ``updates`` may be staged, or raw with ``start_date`` still text and the
+    arrival as epoch seconds.  With raw updates the join compares the date
+    text with the matched date spelled ``yyyyMMdd``: a matched date is valid,
+    and a valid date has exactly one eight-digit spelling, so this equals the
+    comparison of parsed dates without parsing every stored row.
+
+    ``schedule`` may be passed in already built (``matched_schedule``), for
+    instance materialized so that its size is known.  The schedule is the
+    hash side of the join: broadcast when ``broadcast_schedule`` (the caller
+    has checked its size), otherwise shuffled with the history and hashed
+    per partition; the history itself is never broadcast or sorted.
     """
-    schedule = matched_schedule(matches, staged_stop_times, tz)
-    predictions = staged_updates.select(
-        F.col("trip_id").alias("realtime_trip_id"),
-        F.col("start_date").alias("realtime_trip_start_date"),
-        "stop_id",
-        "ingested_at_utc",
-        F.col("arrival_time").alias("predicted_arrival_time"),
-    )
-    joined = predictions.join(schedule, ["realtime_trip_id", "realtime_trip_start_date", "stop_id"])
+    if schedule is None:
+        schedule = matched_schedule(matches, staged_stop_times, tz)
+    if _has_text_dates(updates):
+        schedule = schedule.withColumn("_date_key", F.date_format("realtime_trip_start_date", "yyyyMMdd"))
+        predictions = updates.select(
+            F.col("trip_id").alias("realtime_trip_id"),
+            F.col("start_date").alias("_date_key"),
+            "stop_id",
+            "ingested_at_utc",
+            F.timestamp_seconds("arrival_time_epoch").alias("predicted_arrival_time"),
+        )
+        keys = ["realtime_trip_id", "_date_key", "stop_id"]
+    else:
+        predictions = updates.select(
+            F.col("trip_id").alias("realtime_trip_id"),
+            F.col("start_date").alias("realtime_trip_start_date"),
+            "stop_id",
+            "ingested_at_utc",
+            F.col("arrival_time").alias("predicted_arrival_time"),
+        )
+        keys = ["realtime_trip_id", "realtime_trip_start_date", "stop_id"]
+    hashed = F.broadcast(schedule) if broadcast_schedule else schedule.hint("shuffle_hash")
+    joined = predictions.join(hashed, keys)
     return joined.select(
         "realtime_trip_id", "static_trip_id", "realtime_trip_start_date", "stop_id", "route_id",
         "ingested_at_utc", "predicted_arrival_time", "scheduled_arrival_utc",

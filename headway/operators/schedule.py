@@ -24,7 +24,11 @@ WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 
 def realtime_dates(staged_updates: DataFrame) -> DataFrame:
-    """Distinct non-NULL service dates of the live feed with their three-letter weekday name."""
+    """Distinct non-NULL service dates of the live feed with their three-letter weekday name.
+
+    Also accepts the distinct live trips (which carry ``start_date``): the
+    dates are then read from that much smaller, already aggregated relation.
+    """
     return (
         staged_updates.select(F.col("start_date").alias("service_date"))
         .where(F.col("service_date").isNotNull())
@@ -73,31 +77,40 @@ def removed_services_by_date(dates: DataFrame, staged_calendar_dates: DataFrame)
     return exceptions_on_dates(dates, staged_calendar_dates, 2)
 
 
+def service_day_flags(dates: DataFrame, staged_calendar: DataFrame, staged_calendar_dates: DataFrame) -> DataFrame:
+    """Per observed date and service mentioned that day: whether its weekly rule runs, and
+    whether an exception adds or removes it -- one union and one aggregation."""
+    weekly = weekly_services_by_date(dates, staged_calendar).select(
+        "service_date", "weekday_name", "service_id",
+        F.lit(True).alias("weekly"), F.lit(False).alias("added"), F.lit(False).alias("removed"),
+    )
+    exceptions = staged_calendar_dates.where(F.col("exception_type").isin(1, 2)).select(
+        F.col("date").alias("service_date"), "service_id", "exception_type"
+    )
+    excepted = dates.join(exceptions, "service_date").select(
+        "service_date", "weekday_name", "service_id", F.lit(False).alias("weekly"),
+        (F.col("exception_type") == 1).alias("added"), (F.col("exception_type") == 2).alias("removed"),
+    )
+    return weekly.unionByName(excepted).groupBy("service_date", "weekday_name", "service_id").agg(
+        F.max("weekly").alias("weekly"), F.max("added").alias("added"), F.max("removed").alias("removed")
+    )
+
+
 def cancelled_services_by_date(dates: DataFrame, staged_calendar: DataFrame, staged_calendar_dates: DataFrame) -> DataFrame:
     """Services that would run on a date (weekly or added) but are removed by an exception.
 
     ``removed_weekly`` tells whether the weekly rule ran that day (false when
     the service was only added).
     """
-    weekly = weekly_services_by_date(dates, staged_calendar).withColumn("from_weekly", F.lit(True))
-    added = added_services_by_date(dates, staged_calendar_dates).withColumn("from_weekly", F.lit(False))
-    would_run = weekly.unionByName(added).groupBy("service_date", "weekday_name", "service_id").agg(
-        F.max("from_weekly").alias("removed_weekly")
-    )
-    removed = removed_services_by_date(dates, staged_calendar_dates).select("service_date", "service_id")
-    return would_run.join(removed, ["service_date", "service_id"], "left_semi").select(
-        "service_date", "weekday_name", "service_id", "removed_weekly"
+    flags = service_day_flags(dates, staged_calendar, staged_calendar_dates)
+    return flags.where((F.col("weekly") | F.col("added")) & F.col("removed")).select(
+        "service_date", "weekday_name", "service_id", F.col("weekly").alias("removed_weekly")
     )
 
 
 def active_services_by_date(dates: DataFrame, staged_calendar: DataFrame, staged_calendar_dates: DataFrame) -> DataFrame:
     """(weekly services union added services) minus removed services, per observed date."""
-    weekly = weekly_services_by_date(dates, staged_calendar)
-    added = added_services_by_date(dates, staged_calendar_dates)
-    removed = removed_services_by_date(dates, staged_calendar_dates).select("service_date", "service_id")
-    return (
-        weekly.unionByName(added)
-        .distinct()
-        .join(removed, ["service_date", "service_id"], "left_anti")
-        .select("service_date", "weekday_name", "service_id")
+    flags = service_day_flags(dates, staged_calendar, staged_calendar_dates)
+    return flags.where((F.col("weekly") | F.col("added")) & ~F.col("removed")).select(
+        "service_date", "weekday_name", "service_id"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway import DEFAULT_TOLERANCE_SECONDS, DEFAULT_TZ
 from headway.operators import facts, marts, matching, schedule, staging
-from headway.session import prepare
+from headway.session import new_work_dir, prepare
 from headway.sources.tables import RawTables
 
 
@@ -23,13 +23,16 @@ class TransitModel:
 
     def __init__(self, spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                  tolerance: int = DEFAULT_TOLERANCE_SECONDS, variant: str = staging.SUPPLEMENTED,
-                 stop_updates: DataFrame | None = None):
+                 stop_updates: DataFrame | None = None, materialize: bool = True,
+                 broadcast_row_limit: int = 2_000_000):
         self.spark = prepare(spark)
         self.raw = RawTables(spark, root)
         self.tz = tz
         self.tolerance = tolerance
         self.variant = variant
         self._stop_updates = stop_updates
+        self.materialize = materialize
+        self.broadcast_row_limit = broadcast_row_limit
 
     # staging
     @cached_property
@@ -84,7 +87,8 @@ class TransitModel:
     # service calendar
     @cached_property
     def realtime_dates(self) -> DataFrame:
-        return schedule.realtime_dates(self.stg_stop_updates)
+        # Read from the distinct live trips, so one aggregation over the history serves both.
+        return schedule.realtime_dates(self.realtime_trips)
 
     @cached_property
     def weekly_services_by_date(self) -> DataFrame:
@@ -109,16 +113,40 @@ class TransitModel:
 
     @cached_property
     def realtime_trips(self) -> DataFrame:
-        return matching.realtime_trips(self.stg_stop_updates)
+        """Distinct live trips, written once as a small table under the shared folder.
+
+        The service dates, the matching and the suffix-length set all read
+        this table, so the history is aggregated once; the write also cuts
+        the lineage, so a lost executor does not send Spark back to the
+        full history scan.
+        """
+        trips = matching.realtime_trips(self.raw_stop_updates)
+        return self._written(trips, "live-trips") if self.materialize else trips
 
     @cached_property
     def realtime_trip_matches(self) -> DataFrame:
-        return matching.realtime_trip_matches(self.realtime_trips, self.active_static_trips)
+        lengths = matching.live_id_lengths(self.realtime_trips) if self.materialize else None
+        return matching.realtime_trip_matches(self.realtime_trips, self.active_static_trips, lengths)
+
+    def _written(self, df: DataFrame, label: str) -> DataFrame:
+        path = new_work_dir(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def matched_schedule(self) -> DataFrame:
+        """Scheduled arrival of every stop of every matched live trip, written once when materializing."""
+        schedule = matching.matched_schedule(self.realtime_trip_matches, self.stg_stop_times, self.tz)
+        return self._written(schedule, "schedule") if self.materialize else schedule
 
     @cached_property
     def stop_prediction_comparisons(self) -> DataFrame:
+        # Broadcast the schedule only when its stored row count (read from the Parquet footers)
+        # is within the bound; otherwise both sides are shuffled and the schedule hashed per task.
+        small = self.materialize and self.matched_schedule.count() <= self.broadcast_row_limit
         return matching.stop_prediction_comparisons(
-            self.realtime_trip_matches, self.stg_stop_updates, self.stg_stop_times, self.tz
+            self.realtime_trip_matches, self.raw_stop_updates, self.stg_stop_times, self.tz,
+            schedule=self.matched_schedule, broadcast_schedule=small,
         )
 
     # fact and marts

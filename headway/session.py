@@ -32,14 +32,21 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app_name: str = "headway", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A single-machine session for development and tests."""
+def local_session(app_name: str = "headway", cores: str = "*", shuffle_partitions: int = 8,
+                  max_partition_bytes: str = "8m") -> SparkSession:
+    """A single-machine session for development and tests.
+
+    Input splits are kept small so that test-sized tables still spread over
+    all local cores; on a cluster the defaults (128 MB splits) apply.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+        .config("spark.sql.files.openCostInBytes", "1m")
         .config("spark.driver.memory", os.environ.get("HEADWAY_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
@@ -54,21 +61,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stored tables written by the jobs, and checkpoints that cut lineage, live
-    under it so that every executor sees them.  When the setting is unset and
-    Spark runs in local mode (development, tests), a fresh folder is created
-    and recorded in the session; on a cluster an unset setting is an error,
-    because a machine-local folder would not survive the loss of a node.
+    under it so that every executor sees them.  The setting is read from the
+    session; when it is unset and Spark runs in local mode (development,
+    tests), a fresh folder is created and registered as the checkpoint
+    directory.  On a cluster an unset setting is an error, because a
+    machine-local folder would not survive the loss of a node.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="headway-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
