@@ -27,6 +27,17 @@ from headway.functions.clock import service_time_to_utc
 from headway.functions.parsing import gtfs_date
 
 MATCHED = "matched"
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a small but CPU-heavy relation over the session's shuffle partitions.
+
+    Adaptive execution sizes partitions by bytes, so a few kilobytes of
+    dated trips would run their suffix expansion and clock arithmetic in one
+    task; an explicit count keeps that work spread over the cluster.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys)
 UNMATCHED = "unmatched"
 
 
@@ -94,7 +105,7 @@ def realtime_trip_matches(live_trips: DataFrame, dated_trips: DataFrame, lengths
         F.col("start_date").alias("realtime_trip_start_date"),
         "route_id",
     )
-    suffixes = trip_id_suffixes(dated_trips, lengths).select(
+    suffixes = trip_id_suffixes(_spread(dated_trips, "service_date", "route_id"), lengths).select(
         F.col("service_date").alias("realtime_trip_start_date"),
         "route_id",
         F.col("suffix").alias("realtime_trip_id"),
@@ -139,9 +150,9 @@ def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str)
     Computed on the small side, once per (trip, date, stop), before the large
     join to the predictions.  A trip that visits a stop twice gives two rows.
     """
-    matched = matches.where(F.col("match_status") == MATCHED).select(
+    matched = _spread(matches.where(F.col("match_status") == MATCHED).select(
         "realtime_trip_id", "static_trip_id", "realtime_trip_start_date", "route_id"
-    )
+    ), "static_trip_id")
     stop_times = staged_stop_times.select(
         F.col("trip_id").alias("static_trip_id"), "stop_id", F.col("arrival_time").alias("scheduled_clock")
     )
