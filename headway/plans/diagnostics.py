@@ -21,7 +21,7 @@ def match_fanout(spark: SparkSession, root: str) -> DataFrame:
 def compare_schedules(spark: SparkSession, root: str) -> DataFrame:
     """Match rate per route and date under the supplemented and the regular timetable."""
     supplemented = TransitModel(spark, root)
-    regular = TransitModel(spark, root, variant=staging.REGULAR)
+    regular = TransitModel(spark, root, variant=staging.REGULAR, live_trips=supplemented.realtime_trips)
     return diagnostics.compare_schedules(supplemented.realtime_trip_matches, regular.realtime_trip_matches)
 
 

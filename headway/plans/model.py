@@ -24,7 +24,7 @@ class TransitModel:
     def __init__(self, spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                  tolerance: int = DEFAULT_TOLERANCE_SECONDS, variant: str = staging.SUPPLEMENTED,
                  stop_updates: DataFrame | None = None, materialize: bool = True,
-                 broadcast_row_limit: int = 2_000_000):
+                 broadcast_row_limit: int = 2_000_000, live_trips: DataFrame | None = None):
         self.spark = prepare(spark)
         self.raw = RawTables(spark, root)
         self.tz = tz
@@ -33,6 +33,7 @@ class TransitModel:
         self._stop_updates = stop_updates
         self.materialize = materialize
         self.broadcast_row_limit = broadcast_row_limit
+        self._live_trips = live_trips
 
     # staging
     @cached_property
@@ -120,6 +121,8 @@ class TransitModel:
         the lineage, so a lost executor does not send Spark back to the
         full history scan.
         """
+        if self._live_trips is not None:
+            return self._live_trips
         trips = matching.realtime_trips(self.raw_stop_updates)
         return self._written(trips, "live-trips") if self.materialize else trips
 

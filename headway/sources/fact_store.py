@@ -57,10 +57,19 @@ def fact_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
 
 
+def _clustered(fact: DataFrame) -> DataFrame:
+    """One task per ingestion date, rows sorted by predicted arrival.
+
+    Sorting makes the Parquet row-group statistics on
+    ``predicted_arrival_time`` narrow, so a filter on an arrival range (the
+    streaming mart refresh) skips most of each file.
+    """
+    return fact.repartition(PARTITION).sortWithinPartitions(PARTITION, "predicted_arrival_time")
+
+
 def write_full_fact(fact: DataFrame, path: str) -> None:
     """Replace the stored fact whole (all partitions), partitioned by ingestion date."""
-    (with_partition(fact)
-        .repartition(PARTITION)
+    (_clustered(with_partition(fact))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION)
@@ -123,8 +132,7 @@ def merge_fact(spark: SparkSession, target: str, batch: DataFrame, rejects: str,
         merged = accepted
     staged_merge_path = f"{work_dir}/merged"
     merged.write.mode("overwrite").parquet(staged_merge_path)
-    (spark.read.parquet(staged_merge_path)
-        .repartition(PARTITION)
+    (_clustered(spark.read.parquet(staged_merge_path))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)

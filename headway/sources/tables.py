@@ -134,3 +134,8 @@ class RawTables:
     @property
     def route_scope(self) -> DataFrame:
         return self.table("route_scope")
+
+
+def read_route_scope(spark: SparkSession, path: str) -> DataFrame:
+    """The dashboard's route scope from its seed file (a CSV with a ``route_id`` header)."""
+    return spark.read.schema(ROUTE_SCOPE).csv(path, header=True, enforceSchema=False)
