@@ -144,6 +144,17 @@ def plain_suffix_matches(live_trips: DataFrame, dated_trips: DataFrame) -> DataF
     )
 
 
+def matches_of_updates(matches: DataFrame, updates: DataFrame) -> DataFrame:
+    """Matches whose (live trip ID, service date) occurs in ``updates`` (raw or staged), any route."""
+    if _has_text_dates(updates):
+        keys = updates.select(F.col("trip_id").alias("realtime_trip_id"), F.col("start_date").alias("_date_key")).distinct()
+        dated = matches.withColumn("_date_key", F.date_format("realtime_trip_start_date", "yyyyMMdd"))
+        return dated.join(keys, ["realtime_trip_id", "_date_key"], "left_semi").drop("_date_key")
+    keys = updates.select(F.col("trip_id").alias("realtime_trip_id"),
+                          F.col("start_date").alias("realtime_trip_start_date")).distinct()
+    return matches.join(keys, ["realtime_trip_id", "realtime_trip_start_date"], "left_semi")
+
+
 def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str) -> DataFrame:
     """Scheduled arrival (UTC) of every stop of every matched live trip on its service date.
 

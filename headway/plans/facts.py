@@ -31,17 +31,20 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookback_batch(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
-    """Fact rows an incremental refresh of ``fact_path`` takes in.
-
-    The cutoff filter is applied to the raw updates, below the joins, so a
-    partitioned history is pruned to the recent partitions.  Matching a row
-    depends only on its own trip, date and route, so the batch equals the
-    full fact filtered by the cutoff.
+    """Fact rows an incremental refresh of ``fact_path`` takes in: the fact rows ingested after the cutoff.
+
+    The cutoff filter is applied to the raw updates below the fact join, so
+    only recent predictions are joined and the schedule holds only the trips
+    they mention.  Live trips and their matches still come from the whole
+    history, because a prediction joins every match of its trip ID and date,
+    including matches seen under another route in other captures; the batch
+    therefore equals the full fact filtered by the cutoff.  On a cluster the
+    live trips can be supplied from a table maintained at ingestion instead.
     """
     prepare(spark)
     cutoff = fact_store.lookback_cutoff(spark, fact_path)
     recent = fact_store.after_cutoff(RawTables(spark, root).stop_updates, cutoff)
-    return TransitModel(spark, root, stop_updates=recent).fct_stop_predictions
+    return TransitModel(spark, root, fact_updates=recent).fct_stop_predictions
 
 
 def incremental_refresh(spark: SparkSession, root: str, fact_path: str, work_dir: str | None = None) -> DataFrame:

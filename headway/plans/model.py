@@ -19,12 +19,22 @@ from headway.sources.tables import RawTables
 
 
 class TransitModel:
-    """Lazily built staging, intermediate, fact and mart DataFrames for one folder."""
+    """Lazily built staging, intermediate, fact and mart DataFrames for one folder.
+
+    ``stop_updates`` replaces the stored history (for a model of part of it).
+    ``fact_updates`` restricts only the fact to some of the history's rows
+    (a refresh batch) while live trips, and so trip matches, still come from
+    the whole history: a prediction joins every match of its trip ID and
+    service date whatever the route, so matches of other captures matter.
+    ``live_trips`` supplies already-collected live trips (for instance a table
+    maintained at ingestion) instead of aggregating the history.
+    """
 
     def __init__(self, spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                  tolerance: int = DEFAULT_TOLERANCE_SECONDS, variant: str = staging.SUPPLEMENTED,
                  stop_updates: DataFrame | None = None, materialize: bool = True,
-                 broadcast_row_limit: int = 2_000_000, live_trips: DataFrame | None = None):
+                 broadcast_row_limit: int = 2_000_000, live_trips: DataFrame | None = None,
+                 fact_updates: DataFrame | None = None):
         self.spark = prepare(spark)
         self.raw = RawTables(spark, root)
         self.tz = tz
@@ -34,6 +44,7 @@ class TransitModel:
         self.materialize = materialize
         self.broadcast_row_limit = broadcast_row_limit
         self._live_trips = live_trips
+        self._fact_updates = fact_updates
 
     # staging
     @cached_property
@@ -136,10 +147,21 @@ class TransitModel:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def fact_updates(self) -> DataFrame:
+        return self._fact_updates if self._fact_updates is not None else self.raw_stop_updates
+
     @cached_property
     def matched_schedule(self) -> DataFrame:
-        """Scheduled arrival of every stop of every matched live trip, written once when materializing."""
-        schedule = matching.matched_schedule(self.realtime_trip_matches, self.stg_stop_times, self.tz)
+        """Scheduled arrival of every stop of every matched live trip, written once when materializing.
+
+        With ``fact_updates`` only the matches of trips those rows mention are
+        kept, so a refresh batch builds a schedule of its own size.
+        """
+        matches = self.realtime_trip_matches
+        if self._fact_updates is not None:
+            matches = matching.matches_of_updates(matches, self._fact_updates)
+        schedule = matching.matched_schedule(matches, self.stg_stop_times, self.tz)
         return self._written(schedule, "schedule") if self.materialize else schedule
 
     @cached_property
@@ -148,7 +170,7 @@ class TransitModel:
         # is within the bound; otherwise both sides are shuffled and the schedule hashed per task.
         small = self.materialize and self.matched_schedule.count() <= self.broadcast_row_limit
         return matching.stop_prediction_comparisons(
-            self.realtime_trip_matches, self.raw_stop_updates, self.stg_stop_times, self.tz,
+            self.realtime_trip_matches, self.fact_updates, self.stg_stop_times, self.tz,
             schedule=self.matched_schedule, broadcast_schedule=small,
         )
 

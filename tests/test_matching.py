@@ -35,3 +35,33 @@ def test_suffix_join_equals_plain_join_on_odd_tables(spark):
     model = TransitModel(spark, data_root("odd"))
     live, dated = model.realtime_trips, model.active_static_trips
     assert rows_of_spark(model.realtime_trip_matches) == rows_of_spark(matching.plain_suffix_matches(live, dated))
+
+
+def test_batch_fact_keeps_matches_seen_under_another_route(spark, tmp_path):
+    """A batch's predictions join matches found from other captures of the same trip and date."""
+    from pyspark.sql import functions as F
+
+    from tests.builders import LOADED, update, write_tables
+
+    root = str(tmp_path)
+    write_tables(spark, root, {
+        "gtfs_trips": [("G-WKD_100_A", "A", "WKD", "h", "0", "", "supplemented", LOADED),
+                       ("G-WKD_100_B", "B", "WKD", "h", "0", "", "supplemented", LOADED)],
+        "gtfs_stop_times": [("G-WKD_100_A", "S1", "09:00:00", "09:00:00", "1", "supplemented", LOADED),
+                            ("G-WKD_100_B", "S1", "09:05:00", "09:05:00", "1", "supplemented", LOADED)],
+        "gtfs_calendar": [("WKD", "1", "1", "1", "1", "1", "0", "0", "20261001", "20261130", LOADED)],
+        "gtfs_calendar_dates": [],
+        "gtfs_rt_stop_updates": [
+            # the same (empty) live trip ID on one service date, reported under route A early and route B later
+            update("2026-11-02 12:00:00", "", "A", "20261102", "S1", "2026-11-02 14:01:00"),
+            update("2026-11-02 13:30:00", "", "B", "20261102", "S1", "2026-11-02 14:02:00"),
+        ],
+        "route_scope": [("A",)],
+    })
+    cutoff = F.col("ingested_at_utc") > F.lit("2026-11-02 13:00:00").cast("timestamp")
+    full = TransitModel(spark, root)
+    recent = full.raw.stop_updates.where(cutoff)
+    batch = TransitModel(spark, root, fact_updates=recent).fct_stop_predictions
+    expected = full.fct_stop_predictions.where(cutoff)
+    assert rows_of_spark(batch) == rows_of_spark(expected)
+    assert {r.static_trip_id for r in batch.collect()} == {"G-WKD_100_A", "G-WKD_100_B"}
