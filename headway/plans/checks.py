@@ -137,7 +137,7 @@ def mart_schema_mismatches(spark: SparkSession, built: dict[str, DataFrame]) ->
 
 def mart_contract_check(spark: SparkSession, root: str) -> DataFrame:
     """Compare the three marts as built with their contracts (schemas only, no data computed)."""
-    model = TransitModel(spark, root)
+    model = TransitModel(spark, root, materialize=False)
     return mart_schema_mismatches(spark, model.marts_over(model.fct_stop_predictions))
 
 

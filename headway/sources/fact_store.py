@@ -58,13 +58,17 @@ def fact_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _clustered(fact: DataFrame) -> DataFrame:
-    """One task per ingestion date, rows sorted by predicted arrival.
+    """Range-partition by (ingestion date, predicted arrival) and sort within each task.
 
-    Sorting makes the Parquet row-group statistics on
-    ``predicted_arrival_time`` narrow, so a filter on an arrival range (the
-    streaming mart refresh) skips most of each file.
+    Range bounds are sampled from the data, so a day holding a third of all
+    rows is still split over many tasks and files, and each file covers a
+    narrow arrival range: the Parquet row-group statistics on
+    ``predicted_arrival_time`` then let a filter on an arrival range (the
+    streaming mart refresh) skip most of the fact.
     """
-    return fact.repartition(PARTITION).sortWithinPartitions(PARTITION, "predicted_arrival_time")
+    return fact.repartitionByRange(PARTITION, "predicted_arrival_time").sortWithinPartitions(
+        PARTITION, "predicted_arrival_time"
+    )
 
 
 def write_full_fact(fact: DataFrame, path: str) -> None:
