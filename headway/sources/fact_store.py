@@ -57,16 +57,23 @@ def fact_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
 
 
-def _clustered(fact: DataFrame) -> DataFrame:
-    """Range-partition by (ingestion date, predicted arrival) and sort within each task.
+# Sub-buckets per (ingestion date, arrival hour), so one hot day or hour still spreads over tasks.
+SALT_BUCKETS = 16
+
 
-    Range bounds are sampled from the data, so a day holding a third of all
-    rows is still split over many tasks and files, and each file covers a
-    narrow arrival range: the Parquet row-group statistics on
-    ``predicted_arrival_time`` then let a filter on an arrival range (the
-    streaming mart refresh) skip most of the fact.
+def _clustered(fact: DataFrame) -> DataFrame:
+    """Hash-partition by (ingestion date, arrival hour, salt) and sort by arrival within each task.
+
+    A day holding a third of all rows is split by arrival hour and by a salt
+    on the row's key, so no task or file grows with the busiest day; within
+    a task rows are sorted by predicted arrival, so the Parquet row-group
+    statistics on ``predicted_arrival_time`` let a filter on an arrival
+    range (the streaming mart refresh) skip most of the fact.  Unlike range
+    partitioning this needs no sampling pass over the input.
     """
-    return fact.repartitionByRange(PARTITION, "predicted_arrival_time").sortWithinPartitions(
+    arrival_hour = F.date_trunc("hour", "predicted_arrival_time")
+    salt = F.pmod(F.xxhash64("realtime_trip_id", "stop_id"), F.lit(SALT_BUCKETS))
+    return fact.repartition(F.col(PARTITION), arrival_hour, salt).sortWithinPartitions(
         PARTITION, "predicted_arrival_time"
     )
 
