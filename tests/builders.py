@@ -1,4 +1,4 @@
-"""Helpers that write small hand-made raw tables for tests."""
+"""Helpers that write small hand-made raw tables for tests; every row they produce is made up."""
 
 from __future__ import annotations
 
