@@ -77,6 +77,7 @@ def unique_key_check(spark: SparkSession, root: str) -> DataFrame:
 def accepted_values_check(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the accepted sets of the accepted-value rules."""
     m = TransitModel(spark, root)
+    built = m.marts_over(m.stored_fact)
     rules = [(m.stg_trips, "stg_trips", "direction_id", [0, 1])]
     rules += [(m.stg_calendar, "stg_calendar", day, [0, 1])
               for day in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")]
@@ -86,19 +87,22 @@ def accepted_values_check(spark: SparkSession, root: str) -> DataFrame:
         (m.realtime_trip_matches, "realtime_trip_matches", "match_status", ["matched", "unmatched"]),
     ]
     hours = list(range(24))
-    rules += [
-        (m.route_delay_summary, marts.ROUTE_MART, "predicted_arrival_hour_ny", hours),
-        (m.stop_route_delay_summary, marts.STOP_ROUTE_MART, "predicted_arrival_hour_ny", hours),
-        (m.stop_delay_summary, marts.STOP_MART, "predicted_arrival_hour_ny", hours),
-    ]
+    rules += [(built[name], name, "predicted_arrival_hour_ny", hours) for name in built]
     return quality.union_findings(
         spark, [quality.find_unaccepted_values(df, rel, col, values) for df, rel, col, values in rules]
     )
 
 
 def relationship_check(spark: SparkSession, root: str) -> DataFrame:
-    """Child keys without a parent row, over the relationship rules."""
+    """Child keys without a parent row, over the relationship rules.
+
+    The fact is stored once and the comparisons and marts are read from it,
+    so the rules on them do not each recompute the model.
+    """
     m = TransitModel(spark, root)
+    fact = m.stored_fact
+    comparisons = fact.drop("predicted_delay_seconds")
+    built = m.marts_over(fact)
     rules = [
         (m.stg_trips, "stg_trips", "route_id", m.stg_routes, "route_id"),
         (m.stg_stop_times, "stg_stop_times", "trip_id", m.stg_trips, "trip_id"),
@@ -106,15 +110,15 @@ def relationship_check(spark: SparkSession, root: str) -> DataFrame:
         (m.stg_stop_updates, "stg_stop_updates", "route_id", m.stg_routes, "route_id"),
         (m.stg_stop_updates, "stg_stop_updates", "stop_id", m.stg_stops, "stop_id"),
         (m.realtime_trip_matches, "realtime_trip_matches", "static_trip_id", m.stg_trips, "trip_id"),
-        (m.stop_prediction_comparisons, "stop_prediction_comparisons", "static_trip_id", m.stg_trips, "trip_id"),
-        (m.stop_prediction_comparisons, "stop_prediction_comparisons", "stop_id", m.stg_stops, "stop_id"),
-        (m.fct_stop_predictions, "fct_stop_predictions", "static_trip_id", m.dim_trips, "trip_id"),
-        (m.fct_stop_predictions, "fct_stop_predictions", "stop_id", m.dim_stops, "stop_id"),
-        (m.fct_stop_predictions, "fct_stop_predictions", "route_id", m.dim_routes, "route_id"),
-        (m.route_delay_summary, marts.ROUTE_MART, "route_id", m.dim_routes, "route_id"),
-        (m.stop_route_delay_summary, marts.STOP_ROUTE_MART, "stop_id", m.dim_stops, "stop_id"),
-        (m.stop_route_delay_summary, marts.STOP_ROUTE_MART, "route_id", m.dim_routes, "route_id"),
-        (m.stop_delay_summary, marts.STOP_MART, "stop_id", m.dim_stops, "stop_id"),
+        (comparisons, "stop_prediction_comparisons", "static_trip_id", m.stg_trips, "trip_id"),
+        (comparisons, "stop_prediction_comparisons", "stop_id", m.stg_stops, "stop_id"),
+        (fact, "fct_stop_predictions", "static_trip_id", m.dim_trips, "trip_id"),
+        (fact, "fct_stop_predictions", "stop_id", m.dim_stops, "stop_id"),
+        (fact, "fct_stop_predictions", "route_id", m.dim_routes, "route_id"),
+        (built[marts.ROUTE_MART], marts.ROUTE_MART, "route_id", m.dim_routes, "route_id"),
+        (built[marts.STOP_ROUTE_MART], marts.STOP_ROUTE_MART, "stop_id", m.dim_stops, "stop_id"),
+        (built[marts.STOP_ROUTE_MART], marts.STOP_ROUTE_MART, "route_id", m.dim_routes, "route_id"),
+        (built[marts.STOP_MART], marts.STOP_MART, "stop_id", m.dim_stops, "stop_id"),
         (m.route_scope, "route_scope", "route_id", m.dim_routes, "route_id"),
     ]
     return quality.union_findings(

@@ -179,6 +179,11 @@ class TransitModel:
     def fct_stop_predictions(self) -> DataFrame:
         return facts.fct_stop_predictions(self.stop_prediction_comparisons)
 
+    @cached_property
+    def stored_fact(self) -> DataFrame:
+        """The fact written once under the shared folder, for jobs that read it many times."""
+        return self._written(self.fct_stop_predictions, "fact")
+
     def marts_over(self, fact: DataFrame) -> dict[str, DataFrame]:
         """The three hourly marts over a given fact (the model's own, or a stored one)."""
         return {

@@ -104,6 +104,12 @@ def after_cutoff(df: DataFrame, cutoff: datetime | None, column: str = "ingested
     return df if cutoff is None else df.where(F.col(column) > F.lit(cutoff).cast("timestamp"))
 
 
+def incremental_lookback(spark: SparkSession, source: DataFrame, fact_path: str,
+                         lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Rows of ``source`` ingested strictly after the stored fact's newest row minus ``lookback``."""
+    return after_cutoff(source, lookback_cutoff(spark, fact_path, lookback))
+
+
 @dataclass
 class MergeOutcome:
     touched_dates: list

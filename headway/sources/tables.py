@@ -139,3 +139,21 @@ class RawTables:
 def read_route_scope(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's route scope from its seed file (a CSV with a ``route_id`` header)."""
     return spark.read.schema(ROUTE_SCOPE).csv(path, header=True, enforceSchema=False)
+
+
+TIMETABLE_VARIANT_TABLES = ("gtfs_trips", "gtfs_stop_times")
+
+
+def read_schedule_source(spark: SparkSession, root: str, table: str, variant: str | None = "supplemented") -> DataFrame:
+    """One timetable table as the models read it: trips and stop times of one timetable variant.
+
+    Routes, stops and both calendars are shared by the variants and come
+    back whole; for trips and stop times ``variant`` selects the regular or
+    the supplemented timetable (None keeps both).
+    """
+    from pyspark.sql import functions as F
+
+    df = read_table(spark, root, table)
+    if table in TIMETABLE_VARIANT_TABLES and variant is not None:
+        df = df.where(F.col("feed_variant") == F.lit(variant))
+    return df
