@@ -18,10 +18,10 @@ from headway.sources import fact_store
 from headway.sources.tables import RawTables
 
 
-def full_refresh(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, fact_path: str, model: TransitModel | None = None) -> DataFrame:
     """Rebuild the stored fact at ``fact_path`` from all history; returns the stored rows."""
     prepare(spark)
-    fact_store.write_full_fact(TransitModel(spark, root).fct_stop_predictions, fact_path)
+    fact_store.write_full_fact((model or TransitModel(spark, root)).fct_stop_predictions, fact_path)
     return fact_store.read_fact(spark, fact_path)
 
 
@@ -30,7 +30,7 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     return full_refresh(spark, root, f"{new_work_dir(spark, 'fact')}/fct_stop_predictions")
 
 
-def lookback_batch(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
+def lookback_batch(spark: SparkSession, root: str, fact_path: str, live_trips: DataFrame | None = None) -> DataFrame:
     """Fact rows an incremental refresh of ``fact_path`` takes in: the fact rows ingested after the cutoff.
 
     The cutoff filter is applied to the raw updates below the fact join, so
@@ -42,16 +42,16 @@ def lookback_batch(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
     live trips can be supplied from a table maintained at ingestion instead.
     """
     prepare(spark)
-    cutoff = fact_store.lookback_cutoff(spark, fact_path)
-    recent = fact_store.after_cutoff(RawTables(spark, root).stop_updates, cutoff)
-    return TransitModel(spark, root, fact_updates=recent).fct_stop_predictions
+    recent = fact_store.incremental_lookback(spark, RawTables(spark, root).stop_updates, fact_path)
+    return TransitModel(spark, root, fact_updates=recent, live_trips=live_trips).fct_stop_predictions
 
 
-def incremental_refresh(spark: SparkSession, root: str, fact_path: str, work_dir: str | None = None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, root: str, fact_path: str, work_dir: str | None = None,
+                        live_trips: DataFrame | None = None) -> DataFrame:
     """Merge the lookback batch into the stored fact; returns the stored rows after the refresh."""
     prepare(spark)
     work = work_dir or new_work_dir(spark, "merge")
-    batch = lookback_batch(spark, root, fact_path)
+    batch = lookback_batch(spark, root, fact_path, live_trips)
     fact_store.merge_fact(spark, fact_path, batch, f"{work}/rejected", work)
     return fact_store.read_fact(spark, fact_path)
 
