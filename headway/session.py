@@ -81,3 +81,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds any file, on whatever file system its URI names."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return False
+    return any(not status.getPath().getName().startswith((".", "_")) for status in fs.listStatus(jvm_path))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.operators.facts import FACT_COLUMNS, FACT_KEY
+from headway.session import path_has_data
 
 PARTITION = "ingest_date"
 LOOKBACK = timedelta(hours=1)
@@ -52,9 +53,7 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def fact_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
+    return path_has_data(spark, path)
 
 
 # Sub-buckets per (ingestion date, arrival hour), so one hot day or hour still spreads over tasks.
