@@ -17,19 +17,24 @@ decimal average keeps only a few places and would round twice (1/201 would
 become 0.01 instead of 0.00).  The three percentages are rounded separately
 and need not add up to 100.
 
-Aggregation runs in two steps: ``delay_metric_parts`` are ordinary
-aggregate columns (sums, counts and the exact median, all combined
-map-side before the shuffle), and ``finish_delay_metrics`` turns them into
-the published columns.  The exact median keeps one count per distinct delay
-value per group, so its state is bounded by the spread of delays rather than
-by the number of rows.
+Aggregation runs in two steps: ``delay_metric_parts`` (or, for large
+inputs, ``delay_histogram_parts``) produce the sums, counts and exact median
+of each group, and ``finish_delay_metrics`` turns them into the published
+columns.
+
+``delay_histogram_parts`` computes the exact median without a per-group
+object aggregate: a hash aggregate first counts each (group, delay) pair,
+combining rows map-side before the shuffle, so a hot group costs no more
+than its number of distinct delays; a window over each group's histogram,
+ordered by delay, then finds the middle value(s) from running counts.  All
+other metrics come from the same histogram.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.functions.columns import ColumnLike, as_column
@@ -89,9 +94,50 @@ def finish_delay_metrics(keys: Sequence[str]) -> list[Column]:
     ]
 
 
+def delay_histogram_parts(grouped_input: DataFrame, keys: Sequence[str], delay: ColumnLike,
+                          tolerance: int) -> DataFrame:
+    """The metric parts per group of ``keys``, computed from a (group, delay) histogram.
+
+    Returns ``keys`` plus ``_n, _sum, _median, _late, _early, _on_time``, the
+    same parts as ``delay_metric_parts``; a group whose delays are all NULL
+    keeps a row with count 0.
+    """
+    keys = list(keys)
+    hist = grouped_input.groupBy(*keys, as_column(delay).alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = F.when(F.col("_d").isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy(F.col("_d").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        *keys, "_d", "_c",
+        F.sum(counted).over(whole).alias("_total"),
+        F.sum(counted).over(running).alias("_upto"),
+    ).withColumn("_from", F.col("_upto") - F.when(F.col("_d").isNotNull(), F.col("_c")).otherwise(F.lit(0)))
+    # 1-based positions of the middle value(s): equal for an odd count, adjacent for an even one.
+    lower_pos = F.expr("(_total + 1) div 2")
+    upper_pos = F.expr("_total div 2 + 1")
+
+    def holds(position: Column) -> Column:
+        return F.col("_d").isNotNull() & (F.col("_from") < position) & (F.col("_upto") >= position)
+
+    tol = F.lit(int(tolerance))
+    d, c = F.col("_d"), F.col("_c")
+    parts = ranked.groupBy(*keys).agg(
+        F.sum(F.when(d.isNotNull(), c).otherwise(F.lit(0))).alias("_n"),
+        F.sum(c.cast("decimal(20,0)") * d).alias("_sum"),
+        F.max(F.when(holds(lower_pos), d)).alias("_lower"),
+        F.max(F.when(holds(upper_pos), d)).alias("_upper"),
+        F.sum(F.when(d > tol, c).otherwise(F.lit(0))).alias("_late"),
+        F.sum(F.when(d < -tol, c).otherwise(F.lit(0))).alias("_early"),
+        F.sum(F.when(d.between(-tol, tol), c).otherwise(F.lit(0))).alias("_on_time"),
+    )
+    median = (F.col("_lower").cast("decimal(20,0)") + F.col("_upper").cast("decimal(20,0)")) * F.lit(0.5).cast("decimal(2,1)")
+    return parts.select(*keys, *[F.col(p) for p in ("_n", "_sum")], median.alias("_median"),
+                        "_late", "_early", "_on_time")
+
+
 def summarize_delays(grouped_input: DataFrame, keys: Sequence[str], delay: ColumnLike, tolerance: int) -> DataFrame:
     """Group ``grouped_input`` by ``keys`` and compute the metric set (the reusable metric macro)."""
-    parts = grouped_input.groupBy(*keys).agg(*delay_metric_parts(delay, tolerance))
+    parts = delay_histogram_parts(grouped_input, keys, delay, tolerance)
     return parts.select(*finish_delay_metrics(keys))
 
 

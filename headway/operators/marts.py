@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TOLERANCE_SECONDS, DEFAULT_TZ
 from headway.functions.clock import local_date, local_hour, local_hour_start
-from headway.functions.metrics import METRIC_COLUMNS, delay_metric_parts, exact_mean_2dp, finish_delay_metrics
+from headway.functions.metrics import METRIC_COLUMNS, delay_histogram_parts, exact_mean_2dp, finish_delay_metrics
 
 ROUTE_MART = "route_delay_summary"
 STOP_ROUTE_MART = "stop_route_delay_summary"
@@ -41,9 +41,8 @@ def route_delay_summary(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAU
         local_hour_start("predicted_arrival_time", tz).alias("predicted_arrival_hour_ts_ny"),
         "predicted_delay_seconds",
     )
-    parts = scoped.groupBy("route_id", "predicted_arrival_hour_ts_ny").agg(
-        *delay_metric_parts("predicted_delay_seconds", tolerance)
-    )
+    parts = delay_histogram_parts(scoped, ["route_id", "predicted_arrival_hour_ts_ny"], "predicted_delay_seconds",
+                                  tolerance)
     with_local = parts.select(
         "*",
         local_date("predicted_arrival_hour_ts_ny", tz).alias("predicted_arrival_date_ny"),
@@ -62,7 +61,7 @@ def _local_date_hour_summary(fact: DataFrame, route_scope: DataFrame, keys: list
         "predicted_delay_seconds",
     )
     group = [*keys, "predicted_arrival_date_ny", "predicted_arrival_hour_ny"]
-    parts = scoped.groupBy(*group).agg(*delay_metric_parts("predicted_delay_seconds", tolerance))
+    parts = delay_histogram_parts(scoped, group, "predicted_delay_seconds", tolerance)
     return parts.select(*finish_delay_metrics(group))
 
 

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from headway.functions.clock import local_date, local_hour, local_hour_start, service_time_to_utc
 from headway.functions.metrics import summarize_delays
