@@ -30,14 +30,18 @@ MATCHED = "matched"
 
 
 def _spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a small but CPU-heavy relation over the session's shuffle partitions.
+    """Hash-partition a small but CPU-heavy relation over the cluster's cores.
 
     Adaptive execution sizes partitions by bytes, so a few kilobytes of
     dated trips would run their suffix expansion and clock arithmetic in one
-    task; an explicit count keeps that work spread over the cluster.
+    task; an explicit count keeps that work spread.  The count is the shuffle
+    partition setting, capped at twice the cluster's cores, because Spark
+    does not coalesce an explicit count and most of those tasks would be empty.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *keys)
+    session = df.sparkSession
+    configured = int(session.conf.get("spark.sql.shuffle.partitions"))
+    cores = session.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(configured, 2 * cores)), *keys)
 UNMATCHED = "unmatched"
 
 
