@@ -242,10 +242,13 @@ def quality_report(spark: SparkSession, root: str, now: datetime | None = None)
     }
     rows: list[DataFrame] = []
     for table, columns in NOT_NULL_RULES.items():
+        # one scan per table counts the NULLs of all its required columns
         counts = quality.count_nulls(relations[table], columns)
-        for column in columns:
-            rows.append(_report_row(table, f"not_null:{column}", counts.where(F.col("column_name") == column),
-                                    "null_rows"))
+        rows.append(counts.select(
+            F.lit(table).alias("table_name"), F.concat(F.lit("not_null:"), "column_name").alias("rule"),
+            F.lit("error").alias("severity"), F.col("null_rows").alias("failures"),
+            F.when(F.col("null_rows") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
+        ))
     matched = relations["realtime_trip_matches"].where(F.col("match_status") == "matched")
     rows.append(_report_row("realtime_trip_matches", "not_null:service_id (matched)",
                             quality.count_nulls(matched, ["service_id"]), "null_rows"))
@@ -253,12 +256,11 @@ def quality_report(spark: SparkSession, root: str, now: datetime | None = None)
         rows.append(_report_row(table, "unique_grain:" + ",".join(columns),
                                 quality.find_repeated_grain(relations[table], list(columns))))
 
-    unique = unique_key_check(spark, root)
     for relation, column in [("stg_routes", "route_id"), ("dim_routes", "route_id"), ("stg_stops", "stop_id"),
                              ("dim_stops", "stop_id"), ("stg_trips", "trip_id"), ("dim_trips", "trip_id"),
                              ("stg_calendar", "service_id"), ("route_scope", "route_id")]:
-        rows.append(_report_row(relation, f"unique:{column}", unique.where(
-            (F.col("relation") == relation) & (F.col("column_name") == column))))
+        rows.append(_report_row(relation, f"unique:{column}",
+                                quality.find_repeated_values(relations[relation], relation, column)))
 
     accepted_rules = [("stg_trips", "direction_id", [0, 1])]
     accepted_rules += [("stg_calendar", day, [0, 1]) for day in staging_weekdays()]
