@@ -148,6 +148,16 @@ def plain_suffix_matches(live_trips: DataFrame, dated_trips: DataFrame) -> DataF
     )
 
 
+def live_trips_of_updates(live_trips: DataFrame, updates: DataFrame) -> DataFrame:
+    """Live trips whose (trip ID, service date) occurs in ``updates`` (raw or staged), under any route."""
+    if _has_text_dates(updates):
+        keys = updates.select("trip_id", F.col("start_date").alias("_date_key")).distinct()
+        dated = live_trips.withColumn("_date_key", F.date_format("start_date", "yyyyMMdd"))
+        return dated.join(keys, ["trip_id", "_date_key"], "left_semi").drop("_date_key")
+    keys = updates.select("trip_id", "start_date").distinct()
+    return live_trips.join(keys, ["trip_id", "start_date"], "left_semi")
+
+
 def matches_of_updates(matches: DataFrame, updates: DataFrame) -> DataFrame:
     """Matches whose (live trip ID, service date) occurs in ``updates`` (raw or staged), any route."""
     if _has_text_dates(updates):

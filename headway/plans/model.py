@@ -152,17 +152,31 @@ class TransitModel:
         return self._fact_updates if self._fact_updates is not None else self.raw_stop_updates
 
     @cached_property
-    def matched_schedule(self) -> DataFrame:
-        """Scheduled arrival of every stop of every matched live trip, written once when materializing.
-
-        With ``fact_updates`` only the matches of trips those rows mention are
-        kept, so a refresh batch builds a schedule of its own size.
+    def fact_matches(self) -> DataFrame:
+        """The trip matches the fact needs.
+
+        Without ``fact_updates`` these are all matches.  With them, only the
+        live trips whose (trip ID, date) the batch mentions -- under any route
+        -- are dated and matched, so a refresh costs in proportion to its
+        batch; a match depends only on its own live trip and the timetable,
+        so these rows equal the corresponding rows of the full matches.
         """
-        matches = self.realtime_trip_matches
-        if self._fact_updates is not None:
-            matches = matching.matches_of_updates(matches, self._fact_updates)
-        schedule = matching.matched_schedule(matches, self.stg_stop_times, self.tz)
-        return self._written(schedule, "schedule") if self.materialize else schedule
+        if self._fact_updates is None:
+            return self.realtime_trip_matches
+        live = matching.live_trips_of_updates(self.realtime_trips, self._fact_updates)
+        if self.materialize:
+            live = self._written(live, "batch-live-trips")
+        dates = schedule.realtime_dates(live)
+        active = schedule.active_services_by_date(dates, self.stg_calendar, self.stg_calendar_dates)
+        dated = matching.active_static_trips(self.stg_trips, active)
+        lengths = matching.live_id_lengths(live) if self.materialize else None
+        return matching.realtime_trip_matches(live, dated, lengths)
+
+    @cached_property
+    def matched_schedule(self) -> DataFrame:
+        """Scheduled arrival of every stop of every matched live trip the fact needs, written once."""
+        schedule_rows = matching.matched_schedule(self.fact_matches, self.stg_stop_times, self.tz)
+        return self._written(schedule_rows, "schedule") if self.materialize else schedule_rows
 
     @cached_property
     def stop_prediction_comparisons(self) -> DataFrame:
@@ -170,7 +184,7 @@ class TransitModel:
         # is within the bound; otherwise both sides are shuffled and the schedule hashed per task.
         small = self.materialize and self.matched_schedule.count() <= self.broadcast_row_limit
         return matching.stop_prediction_comparisons(
-            self.realtime_trip_matches, self.fact_updates, self.stg_stop_times, self.tz,
+            self.fact_matches, self.fact_updates, self.stg_stop_times, self.tz,
             schedule=self.matched_schedule, broadcast_schedule=small,
         )
 
