@@ -55,3 +55,19 @@ def test_load_stamps_one_instant_and_types_the_tables(spark, scratch):
     assert {r.loaded_at_utc for r in staged} == {datetime(2026, 10, 18, 22, 14, 7, 512034)}
     cd = static_files.read_staged(spark, scratch, "calendar_dates").first()
     assert (cd.date, cd.exception_type, cd.exception_action) == (None, 2, "remove_service")
+
+
+def test_route_scope_seed_and_schedule_sources(spark, scratch):
+    from headway.sources import tables
+    from tests.conftest import data_root
+
+    write_text(f"{scratch}/scope.csv", "route_id\nQ\nT\nV\n")
+    assert [r.route_id for r in tables.read_route_scope(spark, f"{scratch}/scope.csv").collect()] == ["Q", "T", "V"]
+
+    root = data_root("sf0.001")
+    trips = tables.read_table(spark, root, "gtfs_trips")
+    regular = tables.read_schedule_source(spark, root, "gtfs_trips", "regular")
+    supplemented = tables.read_schedule_source(spark, root, "gtfs_trips")
+    assert regular.count() + supplemented.count() == trips.count()
+    assert {r.feed_variant for r in regular.select("feed_variant").distinct().collect()} == {"regular"}
+    assert tables.read_schedule_source(spark, root, "gtfs_routes").count() == tables.read_table(spark, root, "gtfs_routes").count()
