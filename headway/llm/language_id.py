@@ -120,12 +120,15 @@ def train_language_model(labelled: DataFrame, per_language: int = 500) -> Langua
     """Fit on about ``per_language`` whole texts of each language of ``labelled (doc_id, text, lang)``.
 
     The sample is a hashed share of each language's rows, so it is the same on
-    every run.  Rows without text or language are ignored; None if none is left.
+    every run.  Rows without id, text or language are ignored; None if none is left.
     """
-    rows = labelled.select("doc_id", "lang", "text").where("text is not null and lang is not null")
+    rows = labelled.select("doc_id", "lang", "text").where("doc_id is not null and text is not null and lang is not null")
     counts = rows.groupBy("lang").count().select(F.col("lang").alias("_lang"), "count")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count")
-    sample = rows.join(counts, rows["lang"] == counts["_lang"]).where(place < per_language * 1_000_000).select("lang", "text")
+    chosen = rows.select("doc_id", "lang").join(counts, F.col("lang") == F.col("_lang")).where(
+        place < per_language * 1_000_000).select(F.col("doc_id").alias("_id")).distinct()
+    # The sample is bounded by per_language, so its ids can go to every task and no text is shuffled.
+    sample = rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("lang", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
