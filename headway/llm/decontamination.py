@@ -4,8 +4,9 @@ A window is ten consecutive words of a benchmark text, or the whole text when
 it is shorter.  Within every window of words, the word group with the smallest
 hash is kept as a fingerprint.  A document that holds a window holds the same
 words there, so it keeps the same fingerprint: joining fingerprints finds every
-shared window.  Each hit is then extended to the windows around it, word by
-word, which removes chance matches.
+shared window.  Each hit is then extended to the windows around it by comparing
+the word groups at both ends of each, which removes chance matches.  Documents
+are never shuffled, only their hits.
 """
 
 from __future__ import annotations
@@ -28,43 +29,42 @@ def plain_words(text: Column) -> Column:
     return words_between(F.translate(text, UPPER, LOWER), NOT_WORD)
 
 
-def fingerprints(words: Column, window: int) -> Column:
-    """``(hash, at)`` of the smallest word group in each ``window`` words; ``at`` counts from one.
+def _group_size(window: int) -> int:
+    return min(GROUP_WORDS, window)
 
-    Any two texts that share ``window`` consecutive words share a fingerprint
-    at the same place of them.
-    """
-    size = min(GROUP_WORDS, window)
-    groups = window - size + 1
-    hashes = bound(words, lambda all_words: F.transform(
-        positions(1, F.size(all_words) - size + 1), lambda i: F.xxhash64(F.slice(all_words, i, size), F.lit(window))))
-
-    def kept(h: Column) -> Column:
-        smallest = F.array_distinct(F.transform(
-            positions(1, F.size(h) - groups + 1),
-            lambda i: bound(F.slice(h, i, groups), lambda s: (i + F.array_position(s, F.array_min(s)) - 1).cast("int"))))
-        return F.transform(smallest, lambda at: F.struct(h[at - 1].alias("hash"), at.alias("at")))
-
-    return bound(hashes, kept)
 
+def group_hashes(words: Column, window: int) -> Column:
+    """The hash of the word group at each place; a window's first and last group together hold all its words."""
+    size = _group_size(window)
+    return bound(words, lambda all_words: F.transform(
+        positions(1, F.size(all_words) - size + 1), lambda i: F.xxhash64(F.slice(all_words, i, size), F.lit(window))))
 
-def _benchmark_hits(items: DataFrame, window_words: int) -> DataFrame:
-    """Distinct benchmark texts: key, words and window length."""
-    words = items.select(plain_words(text_of()).alias("words")).where(F.size("words") > 0)
-    return words.distinct().select(
-        F.sha2(F.array_join("words", " "), 256).alias("passage"), "words",
-        F.least(F.size("words"), F.lit(window_words)).alias("window"))
 
+def fingerprint_places(hashes: Column, window: int) -> Column:
+    """Where the smallest group of each window lies, counted from one.
 
-def _fingerprint_table(passages: DataFrame, window: int) -> DataFrame:
-    """Fingerprints of passages of one window length, each with the words that windows around it can reach."""
-    size = min(GROUP_WORDS, window)
-    first = F.greatest(F.lit(1), F.col("mark.at") + (size - window))
-    last = F.least(F.col("mark.at"), F.size("words") - window + 1)
-    return passages.where(F.col("window") == window).select(
-        "passage", "words", F.explode(fingerprints(F.col("words"), window)).alias("mark")
-    ).select(F.col("mark.hash").alias("hash"), "passage", F.lit(window).alias("window"), (F.col("mark.at") - first).alias("before"),
-             F.slice("words", first, last - first + window).alias("around"))
+    Any two texts that share ``window`` consecutive words keep the same group of them.
+    """
+    groups = window - _group_size(window) + 1
+    return F.array_distinct(F.transform(
+        positions(1, F.size(hashes) - groups + 1),
+        lambda i: bound(F.slice(hashes, i, groups), lambda s: (i + F.array_position(s, F.array_min(s)) - 1).cast("int"))))
+
+
+def _matched_windows(docs: DataFrame, passages: DataFrame, marks: DataFrame, window: int) -> DataFrame:
+    """``(doc_id, row_hash, passage, start, window)`` of each passage window that a document holds."""
+    reach = window - _group_size(window)
+    own = bound(group_hashes(plain_words(F.col("text")), window), lambda h: F.transform(
+        fingerprint_places(h, window), lambda at: F.struct(
+            h[at - 1].alias("hash"), at.alias("at"), F.least(at - 1, F.lit(reach)).alias("before"),
+            F.slice(h, F.greatest(at - reach, F.lit(1)), F.least(at - 1, F.lit(reach)) + reach + 1).alias("around"))))
+    hits = docs.select("doc_id", "row_hash", F.explode(own).alias("own")).select(
+        "doc_id", "row_hash", "own.*").join(marks, "hash").join(passages.select("passage", "groups"), "passage")
+    same = lambda mine, its: (mine >= 0) & (its >= 0) & F.coalesce(
+        (F.get("around", mine) == F.get("groups", its)) & (F.get("around", mine + reach) == F.get("groups", its + reach)), F.lit(False))
+    starts = F.transform(F.filter(F.sequence(F.lit(0), F.lit(reach)), lambda back: same(F.col("before") - back, F.col("place") - 1 - back)),
+                         lambda back: F.col("at") - back)
+    return hits.select("doc_id", "row_hash", "passage", F.explode(starts).alias("start"), F.lit(window).alias("window"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -80,64 +80,44 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "decontamination")
-    docs = docs.select("doc_id", text_of().alias("text"))
+    docs = docs.select("doc_id", text_of().alias("text"), F.xxhash64(text_of()).alias("row_hash"))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{work}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
 
-    passages = stored(_benchmark_hits(benchmark, window_words), "passages")
-    lengths = sorted(row[0] for row in passages.select("window").distinct().collect())
-    hits = None
+    named = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), plain_words(text_of()).alias("words")).where(
+        F.size("words") > 0).select("item", "words", F.xxhash64("words").alias("passage"),
+                                    F.least(F.size("words"), F.lit(window_words)).alias("window")), "items")
+    lengths = sorted(row[0] for row in named.select("window").distinct().collect())
+    found = None
     for window in lengths or [window_words]:
-        marks = stored(_fingerprint_table(passages, window), f"marks-{window}")
-        own = docs.select("doc_id", F.explode(fingerprints(plain_words(F.col("text")), window)).alias("mark")).select(
-            "doc_id", F.col("mark.hash").alias("hash"), F.col("mark.at").alias("at"))
-        found = own.join(marks, "hash").select(
-            "doc_id", F.struct("passage", "window", (F.col("at") - F.col("before")).alias("start"), "around").alias("hit"))
-        hits = found if hits is None else hits.union(found)
-    hits = stored(hits, "hits")
-
-    named = benchmark.where("item_id is not null").select(
-        F.col("item_id").cast("string").alias("item"), F.sha2(F.array_join(plain_words(text_of()), " "), 256).alias("passage"))
-    items = hits.select("doc_id", "hit.passage").distinct().join(named, "passage").groupBy("doc_id").agg(
-        F.collect_list(F.struct("passage", "item")).alias("items"))
-    candidates = stored(
-        hits.groupBy("doc_id").agg(F.collect_list("hit").alias("hits")).join(items, "doc_id", "left")
-        .withColumnRenamed("doc_id", "_doc_id"), "candidates")
-
-    def matched(words: Column) -> Column:
-        """``(passage, window, start)`` of each window that the document holds whole."""
-        around = lambda hit: F.filter(
-            F.transform(positions(0, F.size(hit["around"]) - hit["window"]), lambda shift: F.struct(
-                hit["passage"].alias("passage"), hit["window"].alias("window"), (hit["start"] + shift).alias("start"),
-                F.slice(hit["around"], shift + 1, hit["window"]).alias("words"))),
-            lambda w: F.when(w["start"] > 0, F.slice(words, w["start"], w["window"]) == w["words"]).otherwise(False))
-        return F.transform(F.flatten(F.transform(F.coalesce("hits", F.array().cast(candidates.schema["hits"].dataType)), around)),
-                           lambda w: F.struct(w["passage"].alias("passage"), w["window"].alias("window"), w["start"].alias("start")))
-
-    def hit_words(found: Column) -> Column:
-        """Words in the union of all windows; windows of different lengths are laid out word by word."""
-        if len(lengths) < 2:
-            starts = F.sort_array(F.array_distinct(F.transform(found, lambda w: w["start"])))
-            return bound(starts, lambda s: covered(s, lengths[0] if lengths else window_words))
-        each = F.transform(found, lambda w: F.sequence(w["start"], w["start"] + w["window"] - 1))
-        return F.size(F.array_distinct(F.flatten(each))).cast("long")
-
-    def judged(words: Column) -> Column:
-        def result(found: Column) -> Column:
-            passages_found = F.array_distinct(F.transform(found, lambda w: w["passage"]))
-            held = bound(passages_found, lambda p: F.array_distinct(F.transform(
-                F.filter(F.coalesce("items", F.array().cast(candidates.schema["items"].dataType)),
-                         lambda x: F.array_contains(p, x["passage"])), lambda x: x["item"])))
-            return F.struct(F.size(words).cast("long").alias("n_words"), hit_words(found).alias("n_hit"), F.sort_array(held).alias("held"))
-        return bound(matched(words), result)
-
+        passages = stored(named.where(F.col("window") == window).select("passage", "words").distinct().select(
+            "passage", group_hashes(F.col("words"), window).alias("groups")), f"passages-{window}")
+        marks = stored(passages.select("passage", "groups", F.explode(fingerprint_places(F.col("groups"), window)).alias("place")).select(
+            F.col("groups")[F.col("place") - 1].alias("hash"), "passage", "place"), f"marks-{window}")
+        part = _matched_windows(docs, passages, marks, window)
+        found = part if found is None else found.union(part)
+    found = stored(found, "found")
+
+    key = ["doc_id", "row_hash"]
+    # A document has no more windows than words, so its lists are bounded by its own length.
+    if len(lengths) < 2:
+        n_hit = bound(F.sort_array(F.collect_set("start")), lambda s: covered(s, lengths[0] if lengths else window_words))
+    else:
+        n_hit = F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("window") - 1))))).cast("long")
+    hits = found.groupBy(*key).agg(n_hit.alias("n_hit"))
+    items = found.select(*key, "passage").distinct().join(named.where("item is not null").select("passage", "item"), "passage").groupBy(
+        *key).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    results = hits.alias("h").join(items.alias("i"), F.col("h.doc_id").eqNullSafe(F.col("i.doc_id")) & (F.col("h.row_hash") == F.col("i.row_hash")), "left")
+    results = results.select(F.col("h.doc_id").alias("_doc_id"), F.col("h.row_hash").alias("_row_hash"), "n_hit", "items")
+    held = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return (
-        docs.join(candidates, docs["doc_id"] == candidates["_doc_id"], "left")
-        .select("doc_id", bound(plain_words(F.col("text")), judged).alias("found"))
-        .select("doc_id", "found.n_words", "found.n_hit", F.size("found.held").cast("long").alias("n_items"),
-                F.sha2(F.array_join("found.held", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+        docs.select("doc_id", "row_hash", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
+        .join(results, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("row_hash") == F.col("_row_hash")), "left")
+        .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(held).cast("long").alias("n_items"),
+                F.sha2(F.array_join(held, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
     )
 
 
