@@ -13,13 +13,18 @@ These expressions assume a UTC session zone (``headway.session.prepare``).
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from headway.functions.columns import ColumnLike, as_column
 
-# Clock offsets beyond this many seconds (about 300 years) are treated as unparseable.
-_MAX_CLOCK_SECONDS = 10_000_000_000
+
+def instant(moment: datetime) -> Column:
+    """A fixed instant as a timestamp; a moment without a zone is in UTC, wherever the program runs."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((aware - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
 
 
 def clock_part(text: ColumnLike, position: int) -> Column:
@@ -32,16 +37,15 @@ def clock_seconds(text: ColumnLike) -> Column:
     hours = clock_part(text, 1).cast("long")
     minutes = clock_part(text, 2).cast("long")
     seconds = clock_part(text, 3).cast("long")
-    total = hours * 3600 + minutes * 60 + seconds
-    return F.when(F.abs(total) < _MAX_CLOCK_SECONDS, total)
+    return hours * 3600 + minutes * 60 + seconds
 
 
 def service_time_to_utc(service_date: ColumnLike, clock_text: ColumnLike, tz: str) -> Column:
-    """UTC instant of a service time on a service date in zone ``tz``."""
+    """UTC instant of a service time on a service date in zone ``tz``; NULL only beyond what a timestamp holds."""
     local_midnight = as_column(service_date).cast("timestamp_ntz")
-    wall_clock = local_midnight + F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), clock_seconds(clock_text).cast("decimal(18,6)")
-    )
+    wall_clock = F.try_add(local_midnight, F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), clock_seconds(clock_text).cast("decimal(20,6)")
+    ))
     return F.convert_timezone(F.lit(tz), F.lit("UTC"), wall_clock).cast("timestamp")
 
 

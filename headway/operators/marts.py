@@ -16,7 +16,7 @@ from __future__ import annotations
 from datetime import date
 from typing import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway import DEFAULT_TOLERANCE_SECONDS, DEFAULT_TZ
@@ -77,6 +77,19 @@ def stop_delay_summary(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAUL
     return _local_date_hour_summary(fact, route_scope, ["stop_id"], tz, tolerance)
 
 
+def by_exact_mean() -> list[Column]:
+    """Highest ``_sum / _n`` first, without rounding.
+
+    Long division gives the whole quotient, then twice 18 digits of the remainder.  Two
+    means of groups of fewer than 10^18 rows that agree in all three are equal.
+    """
+    rest = "CAST(pmod(_sum, _n) AS DECIMAL(19,0))"
+    shifted = f"({rest} * 1000000000000000000BD)"
+    shifted_again = f"(CAST({shifted} % _n AS DECIMAL(19,0)) * 1000000000000000000BD)"
+    digits = ("(_sum - pmod(_sum, _n)) div _n", f"{shifted} div _n", f"{shifted_again} div _n")
+    return [F.expr(part).desc() for part in digits]
+
+
 def _top_by_mean(fact: DataFrame, route_scope: DataFrame, keys: list[str], k: int) -> DataFrame:
     delay = F.col("predicted_delay_seconds")
     sums = (
@@ -85,9 +98,7 @@ def _top_by_mean(fact: DataFrame, route_scope: DataFrame, keys: list[str], k: in
         .agg(F.count(delay).alias("_n"), F.sum(delay.cast("long")).alias("_sum"))
         .where(F.col("_n") > 0)
     )
-    # Mean to 18 places: distinct means of groups below 10^9 rows never tie in it.
-    exact_mean = F.col("_sum").cast("decimal(38,18)") / F.col("_n").cast("decimal(20,0)")
-    order = [exact_mean.desc(), *[F.col(key).asc() for key in keys]]
+    order = [*by_exact_mean(), *[F.col(key).asc() for key in keys]]
     top = sums.orderBy(*order).limit(k)
     ranked = top.withColumn("rank_position", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(

@@ -27,22 +27,12 @@ from headway.functions.clock import service_time_to_utc
 from headway.functions.parsing import gtfs_date
 
 MATCHED = "matched"
+UNMATCHED = "unmatched"
 
 
-def _spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a small but CPU-heavy relation over the cluster's cores.
-
-    Adaptive execution sizes partitions by bytes, so a few kilobytes of
-    dated trips would run their suffix expansion and clock arithmetic in one
-    task; an explicit count keeps that work spread.  The count is the shuffle
-    partition setting, capped at twice the cluster's cores, because Spark
-    does not coalesce an explicit count and most of those tasks would be empty.
-    """
-    session = df.sparkSession
-    configured = int(session.conf.get("spark.sql.shuffle.partitions"))
-    cores = session.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(configured, 2 * cores)), *keys)
-UNMATCHED = "unmatched"
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal a relation out evenly before work that multiplies its rows; adaptive execution picks the number of parts."""
+    return df.hint("rebalance")
 
 
 def _has_text_dates(updates: DataFrame) -> bool:
@@ -109,7 +99,7 @@ def realtime_trip_matches(live_trips: DataFrame, dated_trips: DataFrame, lengths
         F.col("start_date").alias("realtime_trip_start_date"),
         "route_id",
     )
-    suffixes = trip_id_suffixes(_spread(dated_trips, "service_date", "route_id"), lengths).select(
+    suffixes = trip_id_suffixes(_spread(dated_trips), lengths).select(
         F.col("service_date").alias("realtime_trip_start_date"),
         "route_id",
         F.col("suffix").alias("realtime_trip_id"),
@@ -123,31 +113,6 @@ def realtime_trip_matches(live_trips: DataFrame, dated_trips: DataFrame, lengths
     )
 
 
-def plain_suffix_matches(live_trips: DataFrame, dated_trips: DataFrame) -> DataFrame:
-    """The same result as ``realtime_trip_matches`` by a residual ``endswith`` join.
-
-    Kept as the readable definition of the match for tests; it compares all
-    pairs within a (date, route) group and is not meant for large inputs.
-    """
-    live = live_trips.alias("live")
-    static = dated_trips.alias("static")
-    joined = live.join(
-        static,
-        (F.col("live.start_date") == F.col("static.service_date"))
-        & (F.col("live.route_id") == F.col("static.route_id"))
-        & F.col("static.trip_id").endswith(F.col("live.trip_id")),
-        "left",
-    )
-    return joined.select(
-        F.col("live.trip_id").alias("realtime_trip_id"),
-        F.col("static.trip_id").alias("static_trip_id"),
-        F.col("live.start_date").alias("realtime_trip_start_date"),
-        F.col("live.route_id").alias("route_id"),
-        F.col("static.service_id").alias("service_id"),
-        F.when(F.col("static.trip_id").isNotNull(), F.lit(MATCHED)).otherwise(F.lit(UNMATCHED)).alias("match_status"),
-    )
-
-
 def live_trips_of_updates(live_trips: DataFrame, updates: DataFrame) -> DataFrame:
     """Live trips whose (trip ID, service date) occurs in ``updates`` (raw or staged), under any route."""
     if _has_text_dates(updates):
@@ -158,17 +123,6 @@ def live_trips_of_updates(live_trips: DataFrame, updates: DataFrame) -> DataFram
     return live_trips.join(keys, ["trip_id", "start_date"], "left_semi")
 
 
-def matches_of_updates(matches: DataFrame, updates: DataFrame) -> DataFrame:
-    """Matches whose (live trip ID, service date) occurs in ``updates`` (raw or staged), any route."""
-    if _has_text_dates(updates):
-        keys = updates.select(F.col("trip_id").alias("realtime_trip_id"), F.col("start_date").alias("_date_key")).distinct()
-        dated = matches.withColumn("_date_key", F.date_format("realtime_trip_start_date", "yyyyMMdd"))
-        return dated.join(keys, ["realtime_trip_id", "_date_key"], "left_semi").drop("_date_key")
-    keys = updates.select(F.col("trip_id").alias("realtime_trip_id"),
-                          F.col("start_date").alias("realtime_trip_start_date")).distinct()
-    return matches.join(keys, ["realtime_trip_id", "realtime_trip_start_date"], "left_semi")
-
-
 def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str) -> DataFrame:
     """Scheduled arrival (UTC) of every stop of every matched live trip on its service date.
 
@@ -177,7 +131,7 @@ def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str)
     """
     matched = _spread(matches.where(F.col("match_status") == MATCHED).select(
         "realtime_trip_id", "static_trip_id", "realtime_trip_start_date", "route_id"
-    ), "static_trip_id")
+    ))
     stop_times = staged_stop_times.select(
         F.col("trip_id").alias("static_trip_id"), "stop_id", F.col("arrival_time").alias("scheduled_clock")
     )
@@ -188,7 +142,7 @@ def matched_schedule(matches: DataFrame, staged_stop_times: DataFrame, tz: str)
 
 
 def stop_prediction_comparisons(matches: DataFrame, updates: DataFrame, staged_stop_times: DataFrame, tz: str,
-                                schedule: DataFrame | None = None, broadcast_schedule: bool = False) -> DataFrame:
+                                schedule: DataFrame | None = None) -> DataFrame:
     """Each live stop prediction of a matched trip beside its scheduled arrival.
 
     The prediction joins the match on (trip_id, start_date) and the schedule
@@ -205,10 +159,8 @@ def stop_prediction_comparisons(matches: DataFrame, updates: DataFrame, staged_s
     comparison of parsed dates without parsing every stored row.
 
     ``schedule`` may be passed in already built (``matched_schedule``), for
-    instance materialized so that its size is known.  The schedule is the
-    hash side of the join: broadcast when ``broadcast_schedule`` (the caller
-    has checked its size), otherwise shuffled with the history and hashed
-    per partition; the history itself is never broadcast or sorted.
+    instance materialized so that its size is known.  Spark picks the join from
+    the sizes in bytes.
     """
     if schedule is None:
         schedule = matched_schedule(matches, staged_stop_times, tz)
@@ -231,8 +183,7 @@ def stop_prediction_comparisons(matches: DataFrame, updates: DataFrame, staged_s
             F.col("arrival_time").alias("predicted_arrival_time"),
         )
         keys = ["realtime_trip_id", "realtime_trip_start_date", "stop_id"]
-    hashed = F.broadcast(schedule) if broadcast_schedule else schedule.hint("shuffle_hash")
-    joined = predictions.join(hashed, keys)
+    joined = predictions.join(schedule, keys)
     return joined.select(
         "realtime_trip_id", "static_trip_id", "realtime_trip_start_date", "stop_id", "route_id",
         "ingested_at_utc", "predicted_arrival_time", "scheduled_arrival_utc",

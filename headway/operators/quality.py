@@ -4,7 +4,7 @@ A row-level check returns its offending rows, and an empty result passes.
 The checks are ordinary aggregations and anti joins, so they scale with the
 tables they check and never bring rows to the driver.
 
-* ``find_nulls`` / ``count_nulls``  -- required columns;
+* ``count_nulls``  -- required columns;
 * ``find_repeated_values``          -- columns declared unique;
 * ``find_repeated_grain``           -- composite keys (NULLs group together);
 * ``find_unaccepted_values``        -- values outside an accepted set;
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.functions.clock import instant
+
 FINDING_SCHEMA = "relation string, column_name string, value string, row_count bigint"
 
 
@@ -37,14 +39,6 @@ def count_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def find_nulls(df: DataFrame, column: str, where: Column | None = None) -> DataFrame:
-    """Rows where ``column`` is NULL, optionally only among rows meeting ``where``."""
-    condition = F.col(column).isNull()
-    if where is not None:
-        condition = condition & where
-    return df.where(condition)
-
-
 def find_repeated_grain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Composite keys held by more than one row, with ``row_count``; NULLs group together."""
     return (
@@ -162,7 +156,7 @@ def freshness(df: DataFrame, ts_column: str, now: datetime, warn_after_seconds:
     a table 15 minutes and 0.5 seconds old warns.
     """
     newest = df.agg(F.max(ts_column).alias("max_ingested_at_utc"))
-    age_micros = F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("max_ingested_at_utc")
+    age_micros = F.unix_micros(instant(now)) - F.unix_micros("max_ingested_at_utc")
     status = (
         F.when(age_micros <= F.lit(warn_after_seconds * 1_000_000), F.lit("pass"))
         .when(age_micros <= F.lit(error_after_seconds * 1_000_000), F.lit("warn"))

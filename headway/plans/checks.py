@@ -148,7 +148,7 @@ def mart_contract_check(spark: SparkSession, root: str) -> DataFrame:
 def source_freshness(spark: SparkSession, root: str, now: datetime | None = None,
                      warn_after_seconds: int = 900, error_after_seconds: int = 1800) -> DataFrame:
     """Age of the newest stored capture at ``now`` (default: the current time) with its status."""
-    moment = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    moment = now or datetime.now(timezone.utc)
     model = TransitModel(spark, root)
     return quality.freshness(model.raw_stop_updates, "ingested_at_utc", moment, warn_after_seconds, error_after_seconds)
 

@@ -33,7 +33,7 @@ class TransitModel:
     def __init__(self, spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
                  tolerance: int = DEFAULT_TOLERANCE_SECONDS, variant: str = staging.SUPPLEMENTED,
                  stop_updates: DataFrame | None = None, materialize: bool = True,
-                 broadcast_row_limit: int = 2_000_000, live_trips: DataFrame | None = None,
+                 live_trips: DataFrame | None = None,
                  fact_updates: DataFrame | None = None):
         self.spark = prepare(spark)
         self.raw = RawTables(spark, root)
@@ -42,7 +42,6 @@ class TransitModel:
         self.variant = variant
         self._stop_updates = stop_updates
         self.materialize = materialize
-        self.broadcast_row_limit = broadcast_row_limit
         self._live_trips = live_trips
         self._fact_updates = fact_updates
 
@@ -180,12 +179,9 @@ class TransitModel:
 
     @cached_property
     def stop_prediction_comparisons(self) -> DataFrame:
-        # Broadcast the schedule only when its stored row count (read from the Parquet footers)
-        # is within the bound; otherwise both sides are shuffled and the schedule hashed per task.
-        small = self.materialize and self.matched_schedule.count() <= self.broadcast_row_limit
         return matching.stop_prediction_comparisons(
             self.fact_matches, self.fact_updates, self.stg_stop_times, self.tz,
-            schedule=self.matched_schedule, broadcast_schedule=small,
+            schedule=self.matched_schedule,
         )
 
     # fact and marts

@@ -7,6 +7,8 @@ their published contracts before they are returned.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators import marts, quality, staging
@@ -66,10 +68,9 @@ def dim_trips(spark: SparkSession, root: str) -> DataFrame:
     return TransitModel(spark, root).dim_trips
 
 
-def lookup_scope_routes(spark: SparkSession, root: str) -> DataFrame:
-    """ID and long name of the routes in the dashboard scope."""
-    model = TransitModel(spark, root)
-    return staging.lookup_routes(model.raw.routes, model.route_scope)
+def lookup_routes(spark: SparkSession, root: str, route_ids: Iterable[str] = ("Q", "T", "V")) -> DataFrame:
+    """ID and long name of the given routes."""
+    return staging.lookup_routes(TransitModel(spark, root).raw.routes, route_ids)
 
 
 # service calendar

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headway.operators.staging import SUPPLEMENTED, timetable_variant
 from headway.session import new_work_dir, prepare
+from headway.sources.static_files import REQUIRED_COLUMNS, check_columns
 from headway.sources.static_files import load_static_timetable as load_tables
-from headway.sources.tables import RawTables
+from headway.sources.tables import RawTables, stored_columns
 
 
 def load_static_timetable(spark: SparkSession, root: str, target_dir: str | None = None,
@@ -22,6 +23,7 @@ def load_static_timetable(spark: SparkSession, root: str, target_dir: str | None
     """
     prepare(spark)
     raw = RawTables(spark, root)
+    check_columns({table: stored_columns(spark, root, f"gtfs_{table}") for table in REQUIRED_COLUMNS})
     sources = {
         "routes": raw.routes,
         "stops": raw.stops,

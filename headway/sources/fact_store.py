@@ -13,12 +13,13 @@ it assumes a single writer, and reruns are idempotent.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headway.functions.clock import instant
 from headway.operators.facts import FACT_COLUMNS, FACT_KEY
 from headway.session import path_has_data
 
@@ -39,10 +40,6 @@ FACT_SCHEMA = T.StructType([
 ])
 
 
-class DuplicateKeyError(ValueError):
-    """Raised by strict merges when a batch holds the same key more than once."""
-
-
 def with_partition(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, F.to_date("ingested_at_utc").alias(PARTITION))
 
@@ -94,13 +91,13 @@ def lookback_cutoff(spark: SparkSession, fact_path: str, lookback: timedelta = L
     """
     if not fact_exists(spark, fact_path):
         return None
-    newest = read_fact(spark, fact_path).agg(F.max("ingested_at_utc")).first()[0]
-    return None if newest is None else newest - lookback
+    newest = read_fact(spark, fact_path).agg(F.unix_micros(F.max("ingested_at_utc"))).first()[0]
+    return None if newest is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest) - lookback
 
 
 def after_cutoff(df: DataFrame, cutoff: datetime | None, column: str = "ingested_at_utc") -> DataFrame:
     """Rows ingested strictly after the cutoff (every row when there is none)."""
-    return df if cutoff is None else df.where(F.col(column) > F.lit(cutoff).cast("timestamp"))
+    return df if cutoff is None else df.where(F.col(column) > instant(cutoff))
 
 
 def incremental_lookback(spark: SparkSession, source: DataFrame, fact_path: str,

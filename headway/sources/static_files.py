@@ -14,7 +14,7 @@ the files spell them.
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Mapping
+from typing import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,12 +59,9 @@ def read_static_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return renamed.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in REQUIRED_COLUMNS[table]])
 
 
-def check_sources(sources: Mapping[str, DataFrame]) -> None:
-    """Raise ``MissingColumnsError`` if any source lacks a required column (schema only)."""
-    problems = {
-        table: [c for c in REQUIRED_COLUMNS[table] if c not in df.columns]
-        for table, df in sources.items()
-    }
+def check_columns(found: Mapping[str, Collection[str]]) -> None:
+    """Raise ``MissingColumnsError`` if the columns found for any table lack a required one."""
+    problems = {table: [c for c in REQUIRED_COLUMNS[table] if c not in columns] for table, columns in found.items()}
     problems = {table: cols for table, cols in problems.items() if cols}
     if problems:
         raise MissingColumnsError(f"timetable sources lack required columns: {problems}")
@@ -76,7 +73,7 @@ def load_static_timetable(spark: SparkSession, sources: Mapping[str, DataFrame],
 
     Returns ``(table_name, rows_written)`` per table.
     """
-    check_sources(sources)
+    check_columns({table: source.columns for table, source in sources.items()})
     stamp = F.lit(loaded_at.isoformat()).alias("loaded_at_utc")
     written = []
     for table, source in sources.items():

@@ -2,9 +2,9 @@
 
 The timetable tables hold every field as text, exactly as in the GTFS files,
 plus the load stamp; the realtime history holds one row per stop-time update
-per captured snapshot.  Schemas are declared rather than inferred so that a
-changed file fails loudly at the scan instead of deep inside a join, and so
-that Spark can prune columns and push filters into the Parquet reader.
+per captured snapshot.  Schemas are declared rather than inferred, so a plan
+needs no look at the files.  A column that a file lacks reads as NULL; loaders
+check a file's own columns with ``stored_columns`` first.
 """
 
 from __future__ import annotations
@@ -85,6 +85,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The columns that a raw table's files really have."""
+    return spark.read.parquet(table_path(root, name)).columns
+
+
 class RawTables:
     """Lazy handles on the raw tables of one folder.
 

@@ -57,3 +57,38 @@ def test_two_active_trips_sharing_the_suffix_fan_out(spark, tmp_path):
     assert matched == {"G-WKD_100_A", "X-WKD_100_A"}
     assert [r.row_count for r in checks.trip_match_grain_check(spark, root).collect()] == [2]
     assert sorted(r.predicted_delay_seconds for r in model.fct_stop_predictions.collect()) == [-60, 60]
+
+
+def test_clock_values_have_no_limit_of_their_own(spark):
+    from pyspark.sql import functions as F
+
+    from headway.functions.clock import service_time_to_utc
+
+    days = spark.createDataFrame([("2026-11-02", "20000000:00:00"), ("2026-11-02", "x:00:00")], "d string, t string")
+    found = days.select(F.year(service_time_to_utc(F.col("d").cast("date"), "t", "America/New_York"))).collect()
+    assert [row[0] for row in found] == [4308, None]
+
+
+def test_ranking_tells_means_apart_after_the_eighteenth_place(spark):
+    from headway.operators import marts
+
+    high = 10**9 + 7
+    totals = spark.createDataFrame([("low", high - 1, high), ("high", high, high + 1), ("minus", -1, 3)], "stop_id string, _sum long, _n long")
+    assert [row[0] for row in totals.orderBy(*marts.by_exact_mean()).collect()] == ["high", "low", "minus"]
+
+
+def test_a_payload_that_cannot_be_converted_adds_no_rows():
+    from headway.sources import feeds
+
+    message = feeds.feed_message_class()
+    good = message()
+    good.header.timestamp = 5
+    late = message()
+    late.header.timestamp = 2**63 + 1
+    late.entity.add().trip_update.stop_time_update.add()
+    # A deliberately corrupted text: 0xff is no UTF-8.
+    text = b"\x0a\x02\x18\x05" + b"\x12\x0b\x0a\x01\xff\x1a\x06\x0a\x00\x12\x02\x22\x00"
+    out = {name: [] for name in feeds._ARROW_SCHEMA.names}
+    for content in (good.SerializeToString(), late.SerializeToString(), text, b"\x99"):
+        feeds.decode_payload(message, "p", content, out)
+    assert out["row_kind"] == ["file"] * 4 and out["decodable"] == [True, False, False, False]

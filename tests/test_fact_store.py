@@ -1,6 +1,6 @@
 """Stored fact: strict lookback cutoff, keyed merge, rejected duplicates, empty targets, reruns."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -28,7 +28,7 @@ def test_lookback_cutoff_is_strict(spark, scratch):
     target = f"{scratch}/fact"
     fact_store.write_full_fact(frame(spark, [fact_row("t", "s", datetime(2026, 11, 2, 12, 0), 1)]), target)
     cutoff = fact_store.lookback_cutoff(spark, target)
-    assert cutoff == datetime(2026, 11, 2, 11, 0)
+    assert cutoff == datetime(2026, 11, 2, 11, 0, tzinfo=timezone.utc)
     source = frame(spark, [fact_row("t", "a", datetime(2026, 11, 2, 11, 0, 0), 1),
                            fact_row("t", "b", datetime(2026, 11, 2, 11, 0, 1), 1)])
     assert [r.stop_id for r in fact_store.after_cutoff(source, cutoff).collect()] == ["b"]

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from headway.operators import matching
 from headway.plans.model import TransitModel
 from tests.conftest import data_root, rows_of_spark
@@ -9,6 +11,27 @@ from tests.conftest import data_root, rows_of_spark
 D1, D2 = date(2026, 11, 2), date(2026, 11, 3)
 
 
+def plain_suffix_matches(live_trips, dated_trips):
+    """The definition of the match: a live trip ID ends a timetable trip ID of its date and route."""
+    live = live_trips.alias("live")
+    static = dated_trips.alias("static")
+    joined = live.join(
+        static,
+        (F.col("live.start_date") == F.col("static.service_date"))
+        & (F.col("live.route_id") == F.col("static.route_id"))
+        & F.col("static.trip_id").endswith(F.col("live.trip_id")),
+        "left",
+    )
+    return joined.select(
+        F.col("live.trip_id").alias("realtime_trip_id"),
+        F.col("static.trip_id").alias("static_trip_id"),
+        F.col("live.start_date").alias("realtime_trip_start_date"),
+        F.col("live.route_id").alias("route_id"),
+        F.col("static.service_id").alias("service_id"),
+        F.when(F.col("static.trip_id").isNotNull(), F.lit(matching.MATCHED)).otherwise(F.lit(matching.UNMATCHED)).alias("match_status"),
+    )
+
+
 def test_adversarial_ids(spark):
     live = spark.createDataFrame([
         ("150_A", D1, "A"),       # ends two timetable IDs on D1 (no separator needed)
@@ -24,7 +47,7 @@ def test_adversarial_ids(spark):
         (D1, "G_150_A", "A", "WKD"), (D1, "X1150_A", "A", "WKD"), (D1, "G_250_A", "A", "WKD"),
         (D2, "G_150_A", "A", "SUN"), (D1, "G_150_A", "B", "WKD"), (D1, "G_150_A", "A", "WKD"),
     ], "service_date date, trip_id string, route_id string, service_id string")
-    plain = rows_of_spark(matching.plain_suffix_matches(live, dated))
+    plain = rows_of_spark(plain_suffix_matches(live, dated))
     assert rows_of_spark(matching.realtime_trip_matches(live, dated)) == plain
     lengths = matching.live_id_lengths(live)
     assert rows_of_spark(matching.realtime_trip_matches(live, dated, lengths)) == plain
@@ -34,7 +57,7 @@ def test_adversarial_ids(spark):
 def test_suffix_join_equals_plain_join_on_odd_tables(spark):
     model = TransitModel(spark, data_root("odd"))
     live, dated = model.realtime_trips, model.active_static_trips
-    assert rows_of_spark(model.realtime_trip_matches) == rows_of_spark(matching.plain_suffix_matches(live, dated))
+    assert rows_of_spark(model.realtime_trip_matches) == rows_of_spark(plain_suffix_matches(live, dated))
 
 
 def test_batch_fact_keeps_matches_seen_under_another_route(spark, tmp_path):
