@@ -26,7 +26,9 @@ GROUP_WORDS = 5
 
 def plain_words(text: Column) -> Column:
     """Words of a text with A-Z as a-z; case beyond ASCII is kept."""
-    return words_between(F.translate(text, UPPER, LOWER), NOT_WORD)
+    # A text without other letters is lowered in one pass over its bytes.
+    folded = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return words_between(folded, NOT_WORD)
 
 
 def _group_size(window: int) -> int:
@@ -54,15 +56,18 @@ def fingerprint_places(hashes: Column, window: int) -> Column:
 def _matched_windows(docs: DataFrame, passages: DataFrame, marks: DataFrame, window: int) -> DataFrame:
     """``(doc_id, row_hash, passage, start, window)`` of each passage window that a document holds."""
     reach = window - _group_size(window)
-    own = bound(group_hashes(plain_words(F.col("text")), window), lambda h: F.transform(
-        fingerprint_places(h, window), lambda at: F.struct(
-            h[at - 1].alias("hash"), at.alias("at"), F.least(at - 1, F.lit(reach)).alias("before"),
-            F.slice(h, F.greatest(at - reach, F.lit(1)), F.least(at - 1, F.lit(reach)) + reach + 1).alias("around"))))
+    edge = F.array_repeat(F.lit(None).cast("long"), reach)
+
+    def marked(h: Column) -> Column:
+        return bound(F.concat(edge, h, edge), lambda padded: F.transform(fingerprint_places(h, window), lambda at: F.struct(
+            h[at - 1].alias("hash"), at.alias("at"), F.slice(padded, at, 2 * reach + 1).alias("around"))))
+
+    own = bound(group_hashes(plain_words(F.col("text")), window), marked)
     hits = docs.select("doc_id", "row_hash", F.explode(own).alias("own")).select(
         "doc_id", "row_hash", "own.*").join(marks, "hash").join(passages.select("passage", "groups"), "passage")
-    same = lambda mine, its: (mine >= 0) & (its >= 0) & F.coalesce(
+    same = lambda mine, its: (its >= 0) & F.coalesce(
         (F.get("around", mine) == F.get("groups", its)) & (F.get("around", mine + reach) == F.get("groups", its + reach)), F.lit(False))
-    starts = F.transform(F.filter(F.sequence(F.lit(0), F.lit(reach)), lambda back: same(F.col("before") - back, F.col("place") - 1 - back)),
+    starts = F.transform(F.filter(F.sequence(F.lit(0), F.lit(reach)), lambda back: same(reach - back, F.col("place") - 1 - back)),
                          lambda back: F.col("at") - back)
     return hits.select("doc_id", "row_hash", "passage", F.explode(starts).alias("start"), F.lit(window).alias("window"))
 
