@@ -57,23 +57,22 @@ class TextEncoder:
         self._forget()
 
     def _simple(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.lower().encode().decode("latin-1").translate(_SPELLED))]
+        word = word.lower()
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
+        return [token.id for token in self.model.tokenize(spelled)]
 
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
-        self.bounds, self.ids, self.stored = array("q", [0]), np.zeros(1 << 16, np.int32), 0
+        self.bounds, self.ids = array("q", [0]), array("i")
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        other = [w for w in words if not _SIMPLE.fullmatch(w)]
+        simple = [_SIMPLE.fullmatch(word) is not None for word in words]
+        other = [word for word, plain in zip(words, simple) if not plain]
         encoded = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
-        for key, word in zip(hashes, words):
-            ids = self._simple(word) if _SIMPLE.fullmatch(word) else next(encoded).ids
-            while self.stored + len(ids) > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[self.stored:self.stored + len(ids)] = ids
-            self.stored += len(ids)
+        for key, word, plain in zip(hashes, words, simple):
             self.place[key] = len(self.bounds) - 1
-            self.bounds.append(self.stored)
+            self.ids.extend(self._simple(word) if plain else next(encoded).ids)
+            self.bounds.append(len(self.ids))
 
     def __call__(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and their number for each text."""
@@ -96,14 +95,14 @@ class TextEncoder:
         raw, at = data.tobytes(), example.tolist()
         self._learn([keys[i] for i in new], [raw[starts[at[i]]:ends[at[i]]].decode() for i in new])
 
-        bounds = np.frombuffer(self.bounds, np.int64)
+        bounds, known = np.frombuffer(self.bounds, np.int64), np.frombuffer(self.ids, np.int32)
         place = np.fromiter((self.place[key] for key in keys), np.int64, len(keys))
         begin, size = bounds[place][spread], (bounds[place + 1] - bounds[place])[spread]
         reached = np.concatenate(([0], np.cumsum(size)))
         lengths = reached[first[1:]] - reached[first[:-1]] + 1
         ids = np.full(int(lengths.sum()), end_id, np.int32)
         number = np.arange(reached[-1])
-        ids[number + np.repeat(np.arange(len(column)), lengths - 1)] = self.ids[np.repeat(begin - reached[:-1], size) + number]
+        ids[number + np.repeat(np.arange(len(column)), lengths - 1)] = known[np.repeat(begin - reached[:-1], size) + number]
         return ids, lengths
 
 
