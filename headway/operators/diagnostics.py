@@ -123,6 +123,31 @@ def snapshot_coverage(raw_updates: DataFrame, expected_per_hour: int = 12) -> Da
     )
 
 
+def prediction_error_by_lead_time(staged_updates: DataFrame, step_minutes: int = 5) -> DataFrame:
+    """How far predictions lie from the last one for the same train and stop, by route and time left until arrival.
+
+    The feed never reports arrivals, so the newest capture's prediction stands in
+    for it.  That capture itself is left out.  ``lead_minutes`` is rounded down to
+    a multiple of ``step_minutes``; a positive error means predicted too late.
+    """
+    visit = ["trip_id", "start_date", "stop_id"]
+    micros = F.unix_micros("arrival_time")
+    timed = staged_updates.where(
+        (F.col("trip_id") != "") & (F.col("stop_id") != "") & F.col("start_date").isNotNull() & (micros != 0)
+    ).select(*visit, "route_id", F.unix_micros("ingested_at_utc").alias("captured"), micros.alias("arrival"))
+    final = timed.groupBy(*visit).agg(F.max(F.struct("captured", "arrival")).alias("last"))
+    earlier = timed.join(final, visit).where(F.col("captured") < F.col("last.captured"))
+    step = step_minutes * 60_000_000
+    lead = F.col("last.arrival") - F.col("captured")
+    error = (F.col("arrival") - F.col("last.arrival")) / 1_000_000
+    return earlier.select(
+        "route_id", ((lead - F.pmod(lead, F.lit(step))) / 60_000_000).cast("bigint").alias("lead_minutes"), error.alias("error"),
+    ).groupBy("route_id", "lead_minutes").agg(
+        F.count("*").alias("prediction_count"), F.avg("error").alias("mean_error_seconds"),
+        F.avg(F.abs("error")).alias("mean_absolute_error_seconds"),
+    )
+
+
 def unknown_stops(staged_updates: DataFrame, staged_stops: DataFrame, staged_stop_times: DataFrame) -> DataFrame:
     """Live stop IDs missing from the stops table or from the timetable's stop times."""
     live = staged_updates.groupBy("stop_id").agg(F.count(F.lit(1)).cast("bigint").alias("update_rows"))

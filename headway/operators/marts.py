@@ -130,6 +130,32 @@ def hourly_route_trend(route_mart: DataFrame) -> DataFrame:
     )
 
 
+def stop_route_delay_trend(stop_route_mart: DataFrame) -> DataFrame:
+    """The hourly series of each stop and route in local time order, numbered from 1; empty hours are not filled."""
+    hour = ["predicted_arrival_date_ny", "predicted_arrival_hour_ny"]
+    order = Window.partitionBy("stop_id", "route_id").orderBy(*hour)
+    return stop_route_mart.dropna(subset=hour).select(
+        "stop_id", "route_id", F.row_number().over(order).cast("int").alias("hour_index"), *hour,
+        "prediction_count", "avg_predicted_delay_seconds",
+    )
+
+
+def delay_histogram(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Predictions per in-scope route, local hour and minute of delay, rounded down; empty buckets are not filled."""
+    keys = ["route_id", "predicted_arrival_hour_ts_ny", "delay_minute"]
+    counts = scope_routes(fact, route_scope).where(F.col("predicted_delay_seconds").isNotNull()).select(
+        "route_id",
+        local_hour_start("predicted_arrival_time", tz).alias("predicted_arrival_hour_ts_ny"),
+        F.expr("(predicted_delay_seconds - pmod(predicted_delay_seconds, 60)) div 60").alias("delay_minute"),
+    ).groupBy(*keys).agg(F.count("*").alias("prediction_count"))
+    return counts.select(
+        "route_id",
+        local_date("predicted_arrival_hour_ts_ny", tz).alias("predicted_arrival_date_ny"),
+        local_hour("predicted_arrival_hour_ts_ny", tz).alias("predicted_arrival_hour_ny"),
+        "predicted_arrival_hour_ts_ny", "delay_minute", "prediction_count",
+    )
+
+
 def slice_summary(route_mart: DataFrame, routes: Iterable[str], first_date: date, last_date: date,
                   first_hour: int, last_hour: int) -> DataFrame:
     """Route-mart rows of the given routes, local dates and local hours (all ranges inclusive)."""

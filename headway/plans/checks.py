@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from headway.operators import marts, quality
 from headway.plans.contracts import MART_CONTRACTS
 from headway.plans.model import TransitModel
+from headway.session import new_work_dir
 
 STOP_UPDATE_REQUIRED = (
     "trip_id", "stop_id", "ingested_at_utc", "feed_generated_at", "route_id", "arrival_time", "departure_time",
@@ -140,9 +141,14 @@ def mart_schema_mismatches(spark: SparkSession, built: dict[str, DataFrame]) ->
 
 
 def mart_contract_check(spark: SparkSession, root: str) -> DataFrame:
-    """Compare the three marts as built with their contracts (schemas only, no data computed)."""
-    model = TransitModel(spark, root, materialize=False)
-    return mart_schema_mismatches(spark, model.marts_over(model.fct_stop_predictions))
+    """Build and store the three marts, then compare the stored tables with their contracts."""
+    model = TransitModel(spark, root)
+    work = new_work_dir(spark, "contract")
+    stored = {}
+    for name, mart in model.marts_over(model.stored_fact).items():
+        mart.write.parquet(f"{work}/{name}")
+        stored[name] = spark.read.parquet(f"{work}/{name}")
+    return mart_schema_mismatches(spark, stored)
 
 
 def source_freshness(spark: SparkSession, root: str, now: datetime | None = None,
@@ -220,7 +226,6 @@ def quality_report(spark: SparkSession, root: str, now: datetime | None = None)
     them read stored tables instead of recomputing the model.
     """
     from headway.plans.facts import full_refresh
-    from headway.session import new_work_dir
 
     model = TransitModel(spark, root)
     work = new_work_dir(spark, "quality")

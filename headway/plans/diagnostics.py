@@ -55,3 +55,8 @@ def suffix_fanout_without_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Candidate counts of the suffix match on route alone, ignoring service dates."""
     m = TransitModel(spark, root)
     return diagnostics.suffix_fanout_without_calendar(m.stg_stop_updates, m.stg_trips)
+
+
+def prediction_error_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """How far arrival predictions lie from the last one made, by route and time left until arrival."""
+    return diagnostics.prediction_error_by_lead_time(TransitModel(spark, root).stg_stop_updates)

@@ -30,7 +30,8 @@ def full_refresh_fact(spark: SparkSession, root: str) -> DataFrame:
     return full_refresh(spark, root, f"{new_work_dir(spark, 'fact')}/fct_stop_predictions")
 
 
-def lookback_batch(spark: SparkSession, root: str, fact_path: str, live_trips: DataFrame | None = None) -> DataFrame:
+def lookback_batch(spark: SparkSession, root: str, fact_path: str, live_trips: DataFrame | None = None,
+                   stop_updates: DataFrame | None = None) -> DataFrame:
     """Fact rows an incremental refresh of ``fact_path`` takes in: the fact rows ingested after the cutoff.
 
     The cutoff filter is applied to the raw updates below the fact join, so
@@ -42,16 +43,17 @@ def lookback_batch(spark: SparkSession, root: str, fact_path: str, live_trips: D
     live trips can be supplied from a table maintained at ingestion instead.
     """
     prepare(spark)
-    recent = fact_store.incremental_lookback(spark, RawTables(spark, root).stop_updates, fact_path)
-    return TransitModel(spark, root, fact_updates=recent, live_trips=live_trips).fct_stop_predictions
+    updates = stop_updates if stop_updates is not None else RawTables(spark, root).stop_updates
+    recent = fact_store.incremental_lookback(spark, updates, fact_path)
+    return TransitModel(spark, root, stop_updates=updates, fact_updates=recent, live_trips=live_trips).fct_stop_predictions
 
 
 def incremental_refresh(spark: SparkSession, root: str, fact_path: str, work_dir: str | None = None,
-                        live_trips: DataFrame | None = None) -> DataFrame:
+                        live_trips: DataFrame | None = None, stop_updates: DataFrame | None = None) -> DataFrame:
     """Merge the lookback batch into the stored fact; returns the stored rows after the refresh."""
     prepare(spark)
     work = work_dir or new_work_dir(spark, "merge")
-    batch = lookback_batch(spark, root, fact_path, live_trips)
+    batch = lookback_batch(spark, root, fact_path, live_trips, stop_updates)
     fact_store.merge_fact(spark, fact_path, batch, f"{work}/rejected", work)
     return fact_store.read_fact(spark, fact_path)
 

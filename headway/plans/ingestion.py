@@ -37,8 +37,10 @@ def landed_snapshot_status(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file, whether ingestion would load it or skip it, given the stored history."""
     prepare(spark)
     raw = RawTables(spark, root)
-    decoded = feeds.decode_feeds(raw.feed_payloads)
-    return snapshots.snapshot_status(feeds.file_summaries(decoded), snapshots.stored_epochs(raw.stop_updates))
+    decoded_path = f"{new_work_dir(spark, 'landed')}/decoded"
+    feeds.decode_feeds(raw.feed_payloads).write.parquet(decoded_path)
+    files = feeds.file_summaries(spark.read.parquet(decoded_path))
+    return snapshots.snapshot_status(files, snapshots.stored_epochs(raw.stop_updates, files))
 
 
 def ingest_feed_snapshots(spark: SparkSession, root: str) -> DataFrame:

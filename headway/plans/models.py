@@ -166,3 +166,14 @@ def approx_route_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quartiles per in-scope route and local hour."""
     model = TransitModel(spark, root)
     return marts.approx_route_delay_quantiles(model.fct_stop_predictions, model.route_scope, model.tz)
+
+
+def stop_route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly delay series of each stop and in-scope route in time order."""
+    return marts.stop_route_delay_trend(stop_route_delay_summary(spark, root))
+
+
+def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delays per in-scope route and local hour, counted by the minute."""
+    model = TransitModel(spark, root)
+    return marts.delay_histogram(model.fct_stop_predictions, model.route_scope, model.tz)

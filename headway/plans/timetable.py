@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.operators.staging import SUPPLEMENTED, timetable_variant
 from headway.session import new_work_dir, prepare
-from headway.sources.static_files import REQUIRED_COLUMNS, check_columns
+from headway.sources.static_files import REQUIRED_COLUMNS, check_columns, read_static_csv
 from headway.sources.static_files import load_static_timetable as load_tables
-from headway.sources.tables import RawTables, stored_columns
+from headway.sources.tables import RawTables, stored_columns, table_path
 
 
 def load_static_timetable(spark: SparkSession, root: str, target_dir: str | None = None,
@@ -34,3 +35,16 @@ def load_static_timetable(spark: SparkSession, root: str, target_dir: str | None
     }
     stamp = loaded_at or datetime.now(timezone.utc)
     return load_tables(spark, sources, target_dir or new_work_dir(spark, "timetable"), stamp)
+
+
+def load_timetable_folder(spark: SparkSession, folder: str, target_root: str, loaded_at: datetime | None = None) -> None:
+    """Replace the six raw timetable tables in ``target_root`` from the GTFS text files in ``folder``.
+
+    All headers are checked first, so a delivery that lacks a column changes no
+    table.  Fields stay text exactly as delivered, with one load instant for all.
+    """
+    prepare(spark)
+    sources = {table: read_static_csv(spark, f"{folder}/{table}.txt", table) for table in REQUIRED_COLUMNS}
+    stamp = F.lit((loaded_at or datetime.now(timezone.utc)).isoformat()).alias("loaded_at_utc")
+    for table, source in sources.items():
+        source.select("*", stamp).write.mode("overwrite").parquet(table_path(target_root, f"gtfs_{table}"))

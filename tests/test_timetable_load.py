@@ -1,5 +1,6 @@
 """Timetable files: read by header name, empty fields kept as '', one stamp per run."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -71,3 +72,26 @@ def test_route_scope_seed_and_schedule_sources(spark, scratch):
     assert regular.count() + supplemented.count() == trips.count()
     assert {r.feed_variant for r in regular.select("feed_variant").distinct().collect()} == {"regular"}
     assert tables.read_schedule_source(spark, root, "gtfs_routes").count() == tables.read_table(spark, root, "gtfs_routes").count()
+
+
+def test_a_folder_of_text_files_is_loaded_whole_or_not_at_all(spark, scratch):
+    from headway.plans.timetable import load_timetable_folder
+    from headway.sources.static_files import REQUIRED_COLUMNS, MissingColumnsError
+    from headway.sources.tables import RawTables
+
+    def deliver(folder, missing=None):
+        os.makedirs(folder)
+        for table, columns in REQUIRED_COLUMNS.items():
+            columns = [c for c in columns if c != missing]
+            # A made-up row: blanks, doubled quotes, a comma and a line break belong to the field.
+            with open(f"{folder}/{table}.txt", "w", encoding="utf-8-sig") as file:
+                file.write(",".join(columns) + "\n" + ",".join(['" a ""b"",\nc "'] + [""] * (len(columns) - 1)) + "\n")
+        return folder
+
+    load_timetable_folder(spark, deliver(f"{scratch}/good"), f"{scratch}/raw")
+    raw = RawTables(spark, f"{scratch}/raw")
+    before = raw.routes.collect()
+    assert [(r.route_id, r.agency_id) for r in before] == [(' a "b",\nc ', "")]
+    with pytest.raises(MissingColumnsError, match="service_id"):
+        load_timetable_folder(spark, deliver(f"{scratch}/bad", missing="service_id"), f"{scratch}/raw")
+    assert raw.routes.collect() == before
