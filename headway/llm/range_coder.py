@@ -6,6 +6,8 @@ goes and decides how the code range is shared between the two predictions and th
 order-0 distribution of all ids.  Every block starts from the same state, so one
 can be decoded without the others.  All blocks of a segment advance together, one
 id each per step, as NumPy arrays.
+
+Inside this module an id stands as ``id + 1``; 0 means that nothing was seen yet.
 """
 
 from __future__ import annotations
@@ -13,162 +15,142 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK_IDS = 1024
-#: Contexts that a block remembers for each order.
+#: Contexts that a block remembers for each order; a power of two.
 SLOTS = 512
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-_UNIT = np.uint64(16)
-#: What a coded event adds to its weight, and the sum at which a context's weights are halved.
-GAIN, MOST = 24, 4000
+#: The code range has at most WINDOW bits. Below LEAST, its 16 top bits are settled and move to the output.
+WINDOW = 56
+LEAST, UNIT = 1 << (WINDOW - 16), 16
+#: Shares of the three events are counted in parts of 2**SHARE_BITS, and move by 1 / 2**RATE towards what happened.
+SHARE_BITS, RATE = 16, 4
+_ALL, _MIN = 1 << SHARE_BITS, 64
+#: Where the first and the second share end after one event happened for ever.
+_FIRST_GOAL = np.array([_ALL - 2 * _MIN, _MIN, _MIN])
+_SECOND_GOAL = np.array([_ALL - _MIN, _ALL - _MIN, 2 * _MIN])
+
+
+def _first_shares() -> tuple[np.ndarray, np.ndarray]:
+    """Where the two predictions' shares end at a block's start, by how often in a row each was right (0 to 3)."""
+    far, near = np.repeat([0.1, 0.5, 0.7, 0.85], 4), np.tile([0.1, 0.3, 0.5, 0.7], 4)
+    return (far * _ALL).astype(np.int64), ((far + (1 - far) * near) * _ALL).astype(np.int64)
 
 
 class _Predictions:
-    """The contexts and event weights of all blocks."""
+    """The contexts and event shares of all blocks."""
 
     def __init__(self, blocks: int):
-        self.last = np.full((2, blocks * SLOTS), -1, np.int32)
-        self.trust = np.zeros((2, blocks * SLOTS), np.int8)
-        self.weights = np.tile(np.array([8, 8, 64], np.int64), blocks * 16)
-        self.first_slot = np.arange(blocks) * SLOTS
-        self.first_weight = np.arange(blocks) * 48
-        self.before = np.zeros((2, blocks), np.uint64)
-
-    def look(self, active: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        one, two = self.before[0, :active], self.before[1, :active]
-        near = (one * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(55)
-        far = ((one + (two << np.uint64(20))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(55)
-        self.slots = (self.first_slot[:active] + far.astype(np.int64), self.first_slot[:active] + near.astype(np.int64))
-        self.guess = (self.last[0][self.slots[0]], self.last[1][self.slots[1]])
-        self.sure = (self.trust[0][self.slots[0]], self.trust[1][self.slots[1]])
-        self.at = self.first_weight[:active] + (self.sure[0] * 4 + self.sure[1]).astype(np.int64) * 3
-        a, b, c = self.weights[self.at], self.weights[self.at + 1], self.weights[self.at + 2]
-        return a, a + b, a + b + c, self.at
-
-    def learn(self, ids: np.ndarray, event: np.ndarray, total: np.ndarray) -> None:
-        self.weights[self.at + event] += GAIN
-        full = self.at[total > MOST]
-        for shift in range(3):
-            self.weights[full + shift] = (self.weights[full + shift] + 1) >> 1
-        for order in (0, 1):
-            right = self.guess[order] == ids
-            self.trust[order][self.slots[order]] = np.where(right, np.minimum(self.sure[order] + 1, 3), 0)
-            self.last[order][self.slots[order]] = ids
-        self.before[1, :len(ids)] = self.before[0, :len(ids)]
-        self.before[0, :len(ids)] = ids + 1
-
-
-def _shrunk(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which ranges have a settled first unit; too narrow ones are cut so that theirs settles."""
-    settled = (low ^ (low + width)) < _TOP
-    narrow = ~settled & (width < _BOTTOM)
-    if narrow.any():
-        width = np.where(narrow, (~low + np.uint64(1)) & (_BOTTOM - np.uint64(1)), width)
-    return np.flatnonzero(settled | narrow), width
-
-
-class _Writer:
-    def __init__(self, blocks: int, steps: int):
-        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
-        self.units, self.used = np.zeros((blocks, 3 * steps + 8), np.uint16), np.zeros(blocks, np.int64)
-
-    def put(self, who: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray | int) -> None:
-        low, width = self.low[who], self.width[who] // np.asarray(total, np.uint64)
-        low, width = low + width * start.astype(np.uint64), width * size.astype(np.uint64)
-        rows = np.arange(len(self.low))[who]
-        while True:
-            ready, width = _shrunk(low, width)
-            if not len(ready):
-                break
-            at = rows[ready]
-            self.units[at, self.used[at]] = (low[ready] >> np.uint64(48)).astype(np.uint16)
-            self.used[at] += 1
-            low[ready] <<= _UNIT
-            width[ready] <<= _UNIT
-        self.low[who], self.width[who] = low, width
-
-    def finish(self) -> list[bytes]:
-        for shift in (48, 32, 16, 0):
-            self.units[np.arange(len(self.low)), self.used] = ((self.low >> np.uint64(shift)) & np.uint64(0xFFFF)).astype(np.uint16)
-            self.used += 1
-        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.units, self.used.tolist())]
-
-
-class _Reader:
-    def __init__(self, coded: list[bytes]):
-        self.units = np.zeros((len(coded), max(map(len, coded)) // 2 + 8), np.uint64)
-        for row, block in zip(self.units, coded):
-            row[:len(block) // 2] = np.frombuffer(block, "<u2")
-        self.low, self.width = np.zeros(len(coded), np.uint64), np.full(len(coded), 2**64 - 1, np.uint64)
-        self.code, self.used = np.zeros(len(coded), np.uint64), np.full(len(coded), 4)
-        for unit in range(4):
-            self.code = (self.code << _UNIT) | self.units[:, unit]
-
-    def place(self, who: np.ndarray | slice, total: np.ndarray | int) -> np.ndarray:
-        """Where in ``0 .. total`` the code points to."""
-        self.part = self.width[who] // np.asarray(total, np.uint64)
-        return np.minimum((self.code[who] - self.low[who]) // self.part, np.asarray(total, np.uint64) - np.uint64(1)).astype(np.int64)
-
-    def take(self, who: np.ndarray | slice, start: np.ndarray, size: np.ndarray) -> None:
-        low, width, code = self.low[who] + self.part * start.astype(np.uint64), self.part * size.astype(np.uint64), self.code[who]
-        rows = np.arange(len(self.low))[who]
-        while True:
-            ready, width = _shrunk(low, width)
-            if not len(ready):
-                break
-            at = rows[ready]
-            code[ready] = (code[ready] << _UNIT) | self.units[at, self.used[at]]
-            self.used[at] += 1
-            low[ready] <<= _UNIT
-            width[ready] <<= _UNIT
-        self.low[who], self.width[who], self.code[who] = low, width, code
+        # The id that last followed a context, times 4, plus how often in a row it did.
+        self.far, self.near = np.zeros(blocks * SLOTS, np.int32), np.zeros(blocks * SLOTS, np.int32)
+        self.first, self.second = (np.tile(share, blocks) for share in _first_shares())
+        self.slot, self.share = np.arange(blocks) * SLOTS, np.arange(blocks) * 16
+        self.last, self.before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+
+    def look(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The order-2 and order-1 predictions, and where their shares end."""
+        self.far_at = self.slot + ((self.last * 37 + self.before) & (SLOTS - 1))
+        self.near_at = self.slot + (self.last & (SLOTS - 1))
+        self.far_now, self.near_now = self.far.take(self.far_at), self.near.take(self.near_at)
+        self.at = self.share + (((self.far_now & 3) << 2) | (self.near_now & 3))
+        self.ends = self.first.take(self.at), self.second.take(self.at)
+        return self.far_now >> 2, self.near_now >> 2, *self.ends
+
+    def learn(self, ids: np.ndarray, far_right: np.ndarray, near_right: np.ndarray, event: np.ndarray) -> None:
+        first, second = self.ends
+        self.first[self.at] = first + ((_FIRST_GOAL.take(event) - first) >> RATE)
+        self.second[self.at] = second + ((_SECOND_GOAL.take(event) - second) >> RATE)
+        fresh = ids << 2
+        most = fresh | 3
+        self.far[self.far_at] = np.where(far_right, np.minimum(self.far_now + 1, most), fresh)
+        self.near[self.near_at] = np.where(near_right, np.minimum(self.near_now + 1, most), fresh)
+        self.before, self.last = self.last, ids.astype(np.int64)
+
+
+class _Frequencies:
+    """The order-0 distribution: every id that occurs has a share of ``2**bits``, at least 1."""
+
+    def __init__(self, counts: np.ndarray):
+        used = np.flatnonzero(counts)
+        self.bits = max(18, len(used).bit_length() + 2)
+        spare = (1 << self.bits) - len(used)
+        reached = np.cumsum(counts[used].astype(np.int64))
+        ends = reached * spare // reached[-1] + np.arange(1, len(used) + 1)
+        sizes = np.diff(ends, prepend=0)
+        self.size, self.start = np.zeros(len(counts) + 1, np.int64), np.zeros(len(counts) + 1, np.int64)
+        self.size[used + 1], self.start[used + 1] = sizes, ends - sizes
+        self.owner = np.repeat((used + 1).astype(np.int32), sizes)
 
 
 def encode(ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
     """Code ``ids`` in blocks of ``BLOCK_IDS``; ``counts`` says how often each id occurs, for the order-0 distribution."""
     if not len(ids):
         return []
-    blocks = -(-len(ids) // BLOCK_IDS)
-    table = np.zeros(blocks * BLOCK_IDS, np.int64)
-    table[:len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(blocks, BLOCK_IDS).T)
-    last = len(ids) - (blocks - 1) * BLOCK_IDS
-    ends = np.cumsum(counts)
-    model, writer = _Predictions(blocks), _Writer(blocks, min(BLOCK_IDS, len(ids)))
-    for step in range(min(BLOCK_IDS, len(ids))):
-        active = blocks if step < last else blocks - 1
-        now = table[step, :active]
-        first, second, total, at = model.look(active)
-        hit = model.guess[0] == now
-        event = np.where(hit, 0, np.where(model.guess[1] == now, 1, 2))
-        writer.put(slice(0, active), np.where(event == 0, 0, np.where(event == 1, first, second)), model.weights[at + event], total)
+    blocks, steps = -(-len(ids) // BLOCK_IDS), min(BLOCK_IDS, len(ids))
+    table = np.full(blocks * steps, ids[-1] + 1, np.int32)  # the last block is filled up with its last id
+    table[:len(ids)] = ids + 1
+    table = np.ascontiguousarray(table.reshape(blocks, steps).T)
+    model, all_ids = _Predictions(blocks), _Frequencies(counts)
+    low, width = np.zeros(blocks, np.int64), np.full(blocks, 1 << WINDOW, np.int64)
+    units, used = np.zeros((4 * steps + 2, blocks), np.uint32), np.zeros(blocks, np.int64)
+    for now in table:
+        far, near, first, second = model.look()
+        far_right, near_right = far == now, near == now
+        event = np.where(far_right, 0, 2 - near_right)
+        part = width >> SHARE_BITS
+        start = np.where(far_right, 0, np.where(near_right, first, second))
+        end = np.where(far_right, first, np.where(near_right, second, _ALL))
+        low += part * start
+        width = part * (end - start)
         rest = np.flatnonzero(event == 2)
-        if len(rest):
-            writer.put(rest, ends[now[rest]] - counts[now[rest]], counts[now[rest]], int(ends[-1]))
-        model.learn(now, event, total)
-    return writer.finish()
+        some = now[rest]
+        part = width[rest] >> all_ids.bits
+        low[rest] += part * all_ids.start.take(some)
+        width[rest] = part * all_ids.size.take(some)
+        while len(ready := np.flatnonzero(width < LEAST)):
+            settled = low[ready]
+            units[used[ready], ready] = settled >> (WINDOW - UNIT)
+            used[ready] += 1
+            low[ready] = (settled & (LEAST - 1)) << UNIT
+            width[ready] <<= UNIT
+        model.learn(now, far_right, near_right, event)
+    # The range is at least LEAST wide, so one more unit names a number inside it; the decoder reads zeros behind it.
+    units[used, np.arange(blocks)] = (low + LEAST - 1) >> (WINDOW - UNIT)
+    used += 1
+    for row in range(int(used.max()) - 1, 0, -1):  # a sum that outgrew its unit carries into the one before
+        units[row - 1] += units[row] >> UNIT
+    rows = np.ascontiguousarray(units[:int(used.max())].T.astype(">u2"))
+    return [row[:n].tobytes() for row, n in zip(rows, used.tolist())]
 
 
 def decode(coded: list[bytes], length: int, counts: np.ndarray) -> np.ndarray:
     """The ``length`` ids that ``encode`` got."""
     if not length:
         return np.zeros(0, np.int64)
-    blocks = len(coded)
-    table = np.zeros((BLOCK_IDS, blocks), np.int64)
-    last = length - (blocks - 1) * BLOCK_IDS
-    ends = np.cumsum(counts)
-    model, reader = _Predictions(blocks), _Reader(coded)
-    for step in range(min(BLOCK_IDS, length)):
-        active = blocks if step < last else blocks - 1
-        everyone = slice(0, active)
-        first, second, total, at = model.look(active)
-        place = reader.place(everyone, total)
-        event = (place >= first).astype(np.int64) + (place >= second)
-        reader.take(everyone, np.where(event == 0, 0, np.where(event == 1, first, second)), model.weights[at + event])
-        now = np.where(event == 0, model.guess[0], model.guess[1]).astype(np.int64)
-        rest = np.flatnonzero(event == 2)
-        if len(rest):
-            found = np.searchsorted(ends, reader.place(rest, int(ends[-1])), side="right")
-            reader.take(rest, ends[found] - counts[found], counts[found])
-            now[rest] = found
-        model.learn(now, event, total)
-        table[step, :active] = now
-    return table.T.ravel()[:length]
+    blocks, steps, head = len(coded), min(BLOCK_IDS, length), WINDOW // 8
+    longest = head + 2 * (max(map(len, coded)) // 2 + 4)
+    padded = np.frombuffer(b"".join(block.ljust(longest, b"\0") for block in coded), np.uint8).reshape(blocks, longest)
+    units = np.ascontiguousarray(padded[:, head:]).view(">u2").astype(np.int64).T.copy()
+    # How far into the code range each block's number lies.
+    inside = np.array([int.from_bytes(row[:head].tobytes()) for row in padded], np.int64)
+    width, used = np.full(blocks, 1 << WINDOW, np.int64), np.zeros(blocks, np.int64)
+    model, all_ids = _Predictions(blocks), _Frequencies(counts)
+    table = np.zeros((steps, blocks), np.int32)
+    for now in table:
+        far, near, first, second = model.look()
+        part = width >> SHARE_BITS
+        first, second = part * first, part * second
+        past_first, past_second = inside >= first, inside >= second
+        start = np.where(past_second, second, np.where(past_first, first, 0))
+        width = np.where(past_second, part << SHARE_BITS, np.where(past_first, second, first)) - start
+        inside -= start
+        now[:] = np.where(past_first, near, far)
+        rest = np.flatnonzero(past_second)
+        part, place = width[rest] >> all_ids.bits, inside[rest]
+        found = all_ids.owner.take(place // part)
+        inside[rest] = place - part * all_ids.start.take(found)
+        width[rest] = part * all_ids.size.take(found)
+        now[rest] = found
+        while len(ready := np.flatnonzero(width < LEAST)):
+            inside[ready] = (inside[ready] << UNIT) | units[used[ready], ready]
+            used[ready] += 1
+            width[ready] <<= UNIT
+        model.learn(now, far == now, near == now, past_first.astype(np.int64) + past_second)
+    return table.T.ravel()[:length] - 1

@@ -13,6 +13,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -29,7 +30,7 @@ from headway.llm.text_arrays import NOT_SPACE, chunks, span_hashes, text_buffers
 
 MAGIC = b"TIDS"
 #: A segment ends with the document that brings it to so many ids.
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 #: Letters whose lower case and composed form are single characters.
@@ -106,6 +107,12 @@ class TextEncoder:
         return ids, lengths
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """One encoder per Python process, so that tasks share the words it has learned."""
+    return TextEncoder(path)
+
+
 class BrokenFile(ValueError):
     """A token file that ends early or fails a checksum."""
 
@@ -173,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         for batch in batches:
             for part in chunks(batch):
                 if output is None:
-                    encoder = TextEncoder(tokenizer_path)
+                    encoder = _encoder(tokenizer_path)
                     system, place = fs.FileSystem.from_uri(folder)
                     system.create_dir(place, recursive=True)
                     name = f"tokens-{uuid.uuid4().hex}.bin"
