@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,10 +85,30 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent`` for tables that nobody reads afterwards; it goes when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        fs, path = _file_system(spark, folder)
+        fs.delete(path, True)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that the URI ``path`` names, and the path on it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``, without hidden files; none for a missing folder."""
+    fs, jvm_path = _file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(jvm_path)] if fs.exists(jvm_path) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 def path_has_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and holds any file, on whatever file system its URI names."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return False
-    return any(not status.getPath().getName().startswith((".", "_")) for status in fs.listStatus(jvm_path))
+    return bool(folder_names(spark, path))

@@ -1,19 +1,21 @@
 """The stored stop-prediction fact: full rebuilds, lookback batches and keyed merges.
 
-The fact is stored as Parquet partitioned by ``ingest_date`` (the UTC date
-of ``ingested_at_utc``).  The merge key ``(realtime_trip_id, stop_id,
+The fact is stored as Parquet partitioned by ``ingest_date``, the UTC date of
+``ingested_at_utc``.  The merge key ``(realtime_trip_id, stop_id,
 ingested_at_utc)`` contains the ingestion instant, so a key never moves
 between partitions: a merge rewrites only the dates its batch touches and
 carries over their other rows.  Without a table format there is no
 transactional MERGE, so the merge stages the new partition contents in a
-work folder first and then swaps them in with dynamic partition overwrite;
-it assumes a single writer, and reruns are idempotent.
+work folder first and then swaps them in with dynamic partition overwrite.
+Before the swap it notes how far the fact reached; if it dies half-way, the
+next refresh starts from there and takes in the same rows again.  A single
+writer is assumed, and reruns are idempotent.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from headway.functions.clock import instant
 from headway.operators.facts import FACT_COLUMNS, FACT_KEY
-from headway.session import path_has_data
+from headway.session import folder_names, path_has_data, scratch_folder
 
 PARTITION = "ingest_date"
 LOOKBACK = timedelta(hours=1)
@@ -53,45 +55,58 @@ def fact_exists(spark: SparkSession, path: str) -> bool:
     return path_has_data(spark, path)
 
 
-# Sub-buckets per (ingestion date, arrival hour), so one hot day or hour still spreads over tasks.
-SALT_BUCKETS = 16
-
-
 def _clustered(fact: DataFrame) -> DataFrame:
-    """Hash-partition by (ingestion date, arrival hour, salt) and sort by arrival within each task.
-
-    A day holding a third of all rows is split by arrival hour and by a salt
-    on the row's key, so no task or file grows with the busiest day; within
-    a task rows are sorted by predicted arrival, so the Parquet row-group
-    statistics on ``predicted_arrival_time`` let a filter on an arrival
-    range (the streaming mart refresh) skip most of the fact.  Unlike range
-    partitioning this needs no sampling pass over the input.
+    """Gather each ingestion date in as many tasks as its bytes need, sorted by arrival within each.
+
+    Adaptive execution splits a busy date and joins quiet ones, so neither tasks nor
+    files grow with the busiest date.  The order lets the Parquet row-group statistics
+    on ``predicted_arrival_time`` skip most of the fact for a range of arrivals.
     """
-    arrival_hour = F.date_trunc("hour", "predicted_arrival_time")
-    salt = F.pmod(F.xxhash64("realtime_trip_id", "stop_id"), F.lit(SALT_BUCKETS))
-    return fact.repartition(F.col(PARTITION), arrival_hour, salt).sortWithinPartitions(
-        PARTITION, "predicted_arrival_time"
-    )
+    return fact.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, "predicted_arrival_time")
 
 
 def write_full_fact(fact: DataFrame, path: str) -> None:
-    """Replace the stored fact whole (all partitions), partitioned by ingestion date."""
+    """Replace the stored fact whole (all partitions)."""
     (_clustered(with_partition(fact))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION)
         .parquet(path))
+    if _unfinished_merge(fact.sparkSession, path):
+        _note_merge(fact.sparkSession, path, None, unfinished=False)
+
+
+def _note_merge(spark: SparkSession, target: str, newest: int | None, unfinished: bool) -> None:
+    note = spark.createDataFrame([(newest, unfinished)], "newest_micros bigint, unfinished boolean")
+    note.coalesce(1).write.mode("overwrite").parquet(f"{target}_merge_note")
+
+
+def _unfinished_merge(spark: SparkSession, target: str) -> list:
+    """The note of a merge into ``target`` that has not ended, if there is one."""
+    path = f"{target}_merge_note"
+    return spark.read.parquet(path).where("unfinished").collect() if path_has_data(spark, path) else []
+
+
+def _newest_micros(spark: SparkSession, path: str) -> int | None:
+    """The newest instant up to which the stored fact is whole; reads one column of the last stored date."""
+    unfinished = _unfinished_merge(spark, path)
+    if unfinished:
+        return unfinished[0].newest_micros
+    days = [name.partition("=")[2] for name in folder_names(spark, path) if name.startswith(f"{PARTITION}=2")]
+    if not days:
+        return None
+    last = F.col(PARTITION) == F.lit(date.fromisoformat(max(days)))
+    stored = spark.read.schema(FACT_SCHEMA).parquet(path).where(last)
+    return stored.agg(F.unix_micros(F.max("ingested_at_utc"))).first()[0]
 
 
 def lookback_cutoff(spark: SparkSession, fact_path: str, lookback: timedelta = LOOKBACK) -> datetime | None:
     """Newest stored ingestion instant minus ``lookback``; None for a missing or empty target.
 
-    The cutoff comes from the target, never from the clock.  Only the
-    ingestion column is read, and the maximum is one value.
+    The cutoff comes from the target, never from the clock.  After a merge that
+    did not end it is the one that merge started from.
     """
-    if not fact_exists(spark, fact_path):
-        return None
-    newest = read_fact(spark, fact_path).agg(F.unix_micros(F.max("ingested_at_utc"))).first()[0]
+    newest = _newest_micros(spark, fact_path)
     return None if newest is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest) - lookback
 
 
@@ -121,33 +136,39 @@ def merge_fact(spark: SparkSession, target: str, batch: DataFrame, rejects: str,
     rows touch are rewritten.
     """
     key = list(FACT_KEY)
-    staged_batch_path = f"{work_dir}/batch"
-    with_partition(batch).write.mode("overwrite").parquet(staged_batch_path)
-    staged = spark.read.parquet(staged_batch_path)
-
-    repeated = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
-    rejected = staged.join(repeated, key, "left_semi")
-    rejected_count = rejected.count()
-    if rejected_count:
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION).parquet(rejects))
-    accepted = staged.join(repeated, key, "left_anti")
-
-    touched = [row[0] for row in accepted.select(PARTITION).distinct().collect()]
-    if not touched:
-        return MergeOutcome([], rejected_count)
-
-    if fact_exists(spark, target):
-        current = spark.read.schema(FACT_SCHEMA).parquet(target).where(F.col(PARTITION).isin(touched))
-        kept = current.join(accepted.select(*key), key, "left_anti")
-        merged = kept.unionByName(accepted)
-    else:
-        merged = accepted
-    staged_merge_path = f"{work_dir}/merged"
-    merged.write.mode("overwrite").parquet(staged_merge_path)
-    (_clustered(spark.read.parquet(staged_merge_path))
+    with scratch_folder(spark, work_dir) as scratch:
+        with_partition(batch).write.parquet(f"{scratch}/batch")
+        staged = spark.read.parquet(f"{scratch}/batch")
+
+        repeated = staged.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+        rejected = staged.join(repeated, key, "left_semi")
+        rejected_count = rejected.count()
+        if rejected_count:
+            (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION).parquet(rejects))
+        accepted = staged.join(repeated, key, "left_anti")
+
+        touched = [row[0] for row in accepted.select(PARTITION).distinct().collect()]
+        if touched:
+            merged = accepted
+            if fact_exists(spark, target):
+                current = spark.read.schema(FACT_SCHEMA).parquet(target).where(
+                    F.col(PARTITION).isin(touched) | (F.col(PARTITION).isNull() & F.lit(None in touched)))
+                merged = current.join(accepted.select(*key), key, "left_anti").unionByName(accepted)
+            merged.write.parquet(f"{scratch}/merged")
+            if not _unfinished_merge(spark, target):
+                _note_merge(spark, target, _newest_micros(spark, target), unfinished=True)
+            _swap_in(spark.read.parquet(f"{scratch}/merged"), target)
+        # A batch without rows also completes what an earlier merge left open.
+        if _unfinished_merge(spark, target):
+            _note_merge(spark, target, None, unfinished=False)
+    return MergeOutcome(touched, rejected_count)
+
+
+def _swap_in(merged: DataFrame, target: str) -> None:
+    """Replace the partitions that ``merged`` holds."""
+    (_clustered(merged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(target))
-    return MergeOutcome(touched, rejected_count)

@@ -98,3 +98,28 @@ def test_incremental_equals_full_when_rows_arrive_within_the_lookback(spark, scr
     fact_store.merge_fact(spark, target, batch, f"{scratch}/rejects", f"{scratch}/work")
     ids = [r[0] for r in stored(spark, target)]
     assert ids == (["a", "b"] if hours_late == 0 else ["a"])
+
+
+def test_refresh_after_a_merge_that_stopped_half_way_takes_in_all_rows(spark, scratch, monkeypatch):
+    """The swap dies after the newest date; the next lookback still starts where the fact was whole."""
+    target = f"{scratch}/fact"
+    old, first, last = (fact_row(trip, "s", datetime(2026, 11, day, 9, 30), 1) for trip, day in (("a", 2), ("b", 3), ("c", 5)))
+    fact_store.write_full_fact(frame(spark, [old]), target)
+    upstream = frame(spark, [old, first, last])
+    swap = fact_store._swap_in
+
+    def stops(merged, path):
+        swap(merged.where("ingest_date = '2026-11-05'"), path)
+        raise RuntimeError("lost")
+
+    def refresh():
+        batch = fact_store.after_cutoff(upstream, fact_store.lookback_cutoff(spark, target))
+        fact_store.merge_fact(spark, target, batch, f"{scratch}/rejects", f"{scratch}/work")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(fact_store, "_swap_in", stops)
+        refresh()
+    assert [r[0] for r in stored(spark, target)] == ["a", "c"]
+    refresh()
+    assert stored(spark, target) == [old, first, last]
+    assert fact_store.lookback_cutoff(spark, target) == datetime(2026, 11, 5, 8, 30, tzinfo=timezone.utc)
