@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from headway.llm.text_arrays import LETTERS, chunks, mix, span_hashes, text_buffers, word_spans, WORD_STEP
 
 DISCOUNT = 0.75
-#: Words share this many counters of preceding words, each a bitmap of 64 places.
-COUNTERS, PLACES = 1 << 18, 64
-#: Counters that travel together from a task.
-COUNTERS_IN_PART = 1 << 13
+#: Word pairs are counted in parts that stand for about this many bytes of text.
+PART_BYTES = 1 << 25
+#: Pairs that a task gathers before it passes them on.
+MOST_HELD = 1 << 22
 #: How many standard deviations apart the class counts must lie to overrule the shared distribution.
 CLEAR = 4.0
 #: The least log-likelihood ratio that counts.  Smaller ones come from topics or languages being unevenly toxic.
@@ -45,36 +45,52 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * WORD_STEP + words)
 
 
-def shared_backoff(docs: DataFrame) -> np.ndarray:
-    """For each counter, the share of all distinct (previous word, word) pairs of ``docs`` that end in its words.
+def shared_backoff(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """For each of ``words``, the share of all distinct (previous word, word) pairs of ``docs`` that end in it.
 
-    Every task marks the pairs it sees in bitmaps, which are merged by part.  The
-    result has a fixed size, whatever the size of ``docs``.
+    The pairs are told apart over the whole corpus, so a word has as many
+    previous words as the corpus holds.  A pair travels as one 64-bit code: the
+    place of its word in ``words`` in the lowest bits, its hash in the others.
+    Codes are dealt out by range, into more parts the more text there is.
     """
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(COUNTERS * PLACES, dtype=bool)
+    if not len(words):
+        return np.zeros(0)
+    order = np.argsort(words)
+    known = words[order]
+    place_bits = np.uint64((1 << len(words).bit_length()) - 1)  # the place len(words) stands for all other words
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    borders = np.array([(i << 64) // (size // PART_BYTES + 1) for i in range(1, size // PART_BYTES + 1)], np.uint64)
+
+    def packed(codes: np.ndarray) -> pa.RecordBatch:
+        # Sorted codes share their highest bytes, so they compress well when equal bytes stand together.
+        parts = [part.view(np.uint8).reshape(-1, 8).T.tobytes() for part in np.split(codes, np.searchsorted(codes, borders))]
+        return pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["part", "codes"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
         for batch in batches:
             for part in chunks(batch):
-                words, before, _ = _words(part.column("text"))
-                seen[(words % np.uint64(COUNTERS)) * np.uint64(PLACES) + _pair(before, words) % np.uint64(PLACES)] = True
-        parts = np.packbits(seen).reshape(COUNTERS // COUNTERS_IN_PART, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
-                                         ["part", "seen"])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        seen = np.bitwise_or.reduce([np.frombuffer(x, dtype=np.uint8) for x in rows["seen"]])
-        marked = np.unpackbits(seen).reshape(-1, PLACES).sum(axis=1)
-        # The usual estimate of how many different items fill so many places.
-        distinct = -PLACES * np.log((PLACES - np.minimum(marked, PLACES - 1)) / PLACES)
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "contexts": [distinct.astype(np.float32).tobytes()]})
-
-    parts = docs.select("text").mapInArrow(mark, "part int, seen binary").groupBy("part").applyInPandas(
-        merge, "part int, contexts binary").collect()
-    contexts = np.zeros((COUNTERS // COUNTERS_IN_PART, COUNTERS_IN_PART), np.float32)
-    for row in parts:
-        contexts[row["part"]] = np.frombuffer(row["contexts"], np.float32)
-    contexts = contexts.ravel() + 0.5
-    return contexts / contexts.sum()
+                found, before, _ = _words(part.column("text"))
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                place = np.where(known[at] == found, order[at], len(known)).astype(np.uint64)
+                held.append(np.unique((_pair(before, found) & ~place_bits) | place))
+                waiting += len(held[-1])
+                if waiting > MOST_HELD:
+                    yield packed(np.unique(np.concatenate(held)))
+                    held, waiting = [], 0
+        if held:
+            yield packed(np.unique(np.concatenate(held)))
+
+    def count(rows: pa.Table) -> pa.Table:
+        codes = np.unique(np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in rows["codes"]]))
+        place, contexts = np.unique(codes & place_bits, return_counts=True)
+        return pa.table({"place": place.astype(np.int64), "contexts": contexts.astype(np.int64)})
+
+    found = docs.select("text").mapInArrow(pairs, "part long, codes binary").groupBy("part").applyInArrow(
+        count, "place long, contexts long").groupBy("place").agg(F.sum("contexts").alias("contexts")).toArrow()
+    contexts = np.zeros(len(words) + 1)
+    contexts[found["place"].to_numpy()] = found["contexts"].to_numpy()
+    return contexts[:-1] / max(1, contexts.sum())
 
 
 def _counts(sample: DataFrame) -> pd.DataFrame:
@@ -137,12 +153,12 @@ def _clear(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
     return np.abs(toxic - share * total) > CLEAR * np.sqrt(share * (1 - share) * total + 0.25)
 
 
-def _fit(counts: pd.DataFrame, backoff: np.ndarray) -> ToxicityModel:
+def _fit(counts: pd.DataFrame, docs: DataFrame) -> ToxicityModel:
     words = counts.groupby("word", as_index=False)[["ordinary", "toxic"]].sum()
     size = words[["ordinary", "toxic"]].sum()
     share = float(size["toxic"] / max(1, size.sum()))
     hashes = words["word"].to_numpy().view(np.uint64)
-    shared = backoff[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+    shared = shared_backoff(docs, hashes)
     chance = {}
     for name in ("ordinary", "toxic"):
         seen = words[name].to_numpy()
@@ -194,7 +210,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 20
     chosen = known.where(place < limit).select(F.col("doc_id").alias("_id"), "toxic")
     # The sample is bounded by per_class, so its ids can go to every task.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-    model = _fit(_counts(sample).toArrow().to_pandas(), shared_backoff(docs))
+    model = _fit(_counts(sample).toArrow().to_pandas(), docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,10 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from headway.llm.components import connected_components
 from headway.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from headway.llm.language_id import identify_languages, keep_known_languages, train_language_model
-from headway.llm.toxicity import score_toxicity, train_toxicity_model
+from headway.llm.text_arrays import LETTERS, span_hashes, text_buffers, word_spans
+from headway.llm.toxicity import score_toxicity, shared_backoff, train_toxicity_model
 
 
 def groups_by_all_pairs(texts):
@@ -74,6 +78,16 @@ def test_toxic_texts_score_higher_than_ordinary_ones(table):
     assert train_toxicity_model(docs, labels.where("toxic = 0")) is None
 
 
+def test_backoff_counts_every_previous_word(table):
+    name = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    docs = table([(" ".join(f"x{name(i)} the" for i in range(n, n + 400)),) for n in range(0, 2000, 200)] + [(None,), ("rare",)], "text string")
+    data, offsets = text_buffers(pa.array(["the rare absent"]))
+    words = span_hashes(data, *word_spans(data, offsets, LETTERS)[:2])
+    pairs = {pair for (text,) in docs.collect() for pair in zip(["", *(text or "").split()], (text or "").split())}
+    expected = [sum(b == word for _, b in pairs) / len(pairs) for word in ("the", "rare", "absent")]
+    assert expected[0] > 0.4 and np.allclose(shared_backoff(docs, words), expected)
+
+
 def test_language_is_found_on_held_out_texts(table):
     chance = random.Random(4)
     parts = {"en": ["the", "ing", "tion", "and"], "de": ["der", "ung", "sch", "und"], "fr": ["eau", "que", "les", "oux"], "es": ["ción", "los", "ado", "que"]}
