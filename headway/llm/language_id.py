@@ -26,6 +26,9 @@ FAMILIES = {
     "slavic": ["bg", "cs", "hr", "pl", "ru", "sk", "sl", "sr", "uk"],
 }
 UNKNOWN = "und"
+#: A text with a lower score lies so near a border between languages that it belongs to neither side.
+#: Nearly all clean texts that the model has not seen score higher, texts in other languages and scripts lower.
+LEAST_SCORE = 0.65
 DIMENSIONS = 2048
 #: Longest run of bytes that is counted as one feature.
 LONGEST_GROUP = 3
@@ -173,12 +176,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Keep the rows of ``docs`` whose text is in a language, with all their columns; ``und`` goes."""
+def keep_known_languages(docs: DataFrame, model: LanguageModel | None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Keep the rows of ``docs`` whose text is in a language that ``model`` knows, with all their columns.
+
+    A text without letters goes, and so does one whose score is below
+    ``least_score``.  Without a model nothing is known against a text with letters, so it stays.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                yield part.filter(pa.array(judge_texts(part.column("text"), model)[0] != UNKNOWN, pa.bool_()))
+                if model is None:
+                    known = [has_letter(text.as_py()) for text in part.column("text")]
+                else:
+                    named, score = judge_texts(part.column("text"), model)
+                    known = (named != UNKNOWN) & (score >= least_score)
+                yield part.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

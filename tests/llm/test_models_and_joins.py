@@ -99,3 +99,12 @@ def test_language_is_found_on_held_out_texts(table):
     assert sum(found[i][0] == lang for i, _, lang in rows if i >= 160) >= 78
     assert found[900] == found[901] == ("und", 0.0) and all(0 <= s <= 1 for _, s in found.values())
     assert {r.doc_id for r in keep_known_languages(docs, model).collect()} == {i for i, *_ in rows}
+
+
+def test_texts_in_no_known_language_go_and_without_a_model_letters_are_enough(table):
+    known = {"en": "the thing and that nation ", "fr": "que les beaux oiseaux chantent "}
+    rows = [(i, known[lang] * (1 + i % 7), lang) for i, lang in enumerate(["en", "fr"] * 20)]
+    docs = table(rows + [(100, "жщюы ъэжщ юыъэ " * 9, None), (101, "123 !?", None)], "doc_id long, text string, lang string")
+    kept = lambda model: {r.doc_id for r in keep_known_languages(docs, model).collect()}
+    assert kept(train_language_model(docs)) == set(range(40))
+    assert kept(None) == {*range(40), 100}
