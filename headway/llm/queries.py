@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import (decontamination, jaccard_join, language_id, personal_data, quality_rules, secrets, source_mixing,
-                         token_files, toxicity, web_archive)
+from headway.llm import (decontamination, jaccard_join, language_id, merkle_manifest, personal_data, quality_rules, secrets,
+                         shard_ring, source_mixing, token_files, toxicity, vector_codes, web_archive)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +79,29 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     model = language_id.train_language_model(docs.where(_fold(5) != 0))
     return language_id.identify_languages(docs, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def manifest_witnesses(spark: SparkSession, root: str) -> DataFrame:
+    """A manifest of all documents, with each one's proof checked.
+
+    A fifth of the documents is checked with its text in lower case, so that the check fails where that changes it.
+    """
+    docs, columns = _table(spark, root, "documents"), ("doc_id", "source", "lang", "n_chars")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    manifest = merkle_manifest.build_manifest(docs, "source", "doc_id", merkle_manifest.row_digest(*columns, "text"), {
+        "altered": F.when(_fold(5) == 0, merkle_manifest.row_digest(*columns, lower))})
+    checked = manifest.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        merkle_manifest.folded(F.coalesce("altered", "leaf"), F.col("witness")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """The shard and slot of each document; shards differ by one document at most."""
+    return shard_ring.assign_shards(_table(spark, root, "documents"), shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as four one-byte codes, with what the codes lose."""
+    return vector_codes.compress_vectors(_table(spark, root, "embeddings")).drop("label")
