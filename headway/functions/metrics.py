@@ -17,10 +17,9 @@ decimal average keeps only a few places and would round twice (1/201 would
 become 0.01 instead of 0.00).  The three percentages are rounded separately
 and need not add up to 100.
 
-Aggregation runs in two steps: ``delay_metric_parts`` (or, for large
-inputs, ``delay_histogram_parts``) produce the sums, counts and exact median
-of each group, and ``finish_delay_metrics`` turns them into the published
-columns.
+Aggregation runs in two steps: ``delay_histogram_parts`` produces the sums,
+counts and exact median of each group, and ``finish_delay_metrics`` turns them
+into the published columns.
 
 ``delay_histogram_parts`` computes the exact median without a per-group
 object aggregate: a hash aggregate first counts each (group, delay) pair,
@@ -48,20 +47,18 @@ METRIC_COLUMNS = (
     "pct_roughly_on_time",
 )
 
-_PARTS = ("_n", "_sum", "_median", "_late", "_early", "_on_time")
+#: The column that says how many predictions a row stands for, in tables that count equal delays.
+WEIGHT = "predictions"
 
 
-def delay_metric_parts(delay: ColumnLike, tolerance: int) -> list[Column]:
-    d = as_column(delay)
-    tol = F.lit(int(tolerance))
-    return [
-        F.count(d).alias("_n"),
-        F.sum(d.cast("long")).alias("_sum"),
-        F.median(d).alias("_median"),
-        F.count_if(d > tol).alias("_late"),
-        F.count_if(d < -tol).alias("_early"),
-        F.count_if(d.between(-tol, tol)).alias("_on_time"),
-    ]
+def weights(rows: DataFrame) -> list[str]:
+    """The weight column of ``rows``, if there is one, to be selected along with others."""
+    return [WEIGHT] if WEIGHT in rows.columns else []
+
+
+def weight_of(rows: DataFrame) -> Column:
+    """How many predictions each row stands for: one, unless the table counts them."""
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1).cast("long")
 
 
 def rounded_ratio(numerator: str, denominator: str, scale: int) -> str:
@@ -98,12 +95,12 @@ def delay_histogram_parts(grouped_input: DataFrame, keys: Sequence[str], delay:
                           tolerance: int) -> DataFrame:
     """The metric parts per group of ``keys``, computed from a (group, delay) histogram.
 
-    Returns ``keys`` plus ``_n, _sum, _median, _late, _early, _on_time``, the
-    same parts as ``delay_metric_parts``; a group whose delays are all NULL
-    keeps a row with count 0.
+    Returns ``keys`` plus ``_n, _sum, _median, _late, _early, _on_time``; a group
+    whose delays are all NULL keeps a row with count 0.  The input may hold single
+    predictions or counts of equal ones (see ``weight_of``).
     """
     keys = list(keys)
-    hist = grouped_input.groupBy(*keys, as_column(delay).alias("_d")).agg(F.count(F.lit(1)).alias("_c"))
+    hist = grouped_input.groupBy(*keys, as_column(delay).alias("_d")).agg(F.sum(weight_of(grouped_input)).alias("_c"))
     counted = F.when(F.col("_d").isNotNull(), F.col("_c")).otherwise(F.lit(0))
     whole = Window.partitionBy(*keys)
     running = whole.orderBy(F.col("_d").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

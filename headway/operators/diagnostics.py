@@ -11,10 +11,13 @@ combines partial results map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.operators.matching import MATCHED
+from headway.operators.matching import MATCHED, trip_id_suffixes
 
 BUCKETS = ("none", "one", "several")
 
@@ -123,6 +126,119 @@ def snapshot_coverage(raw_updates: DataFrame, expected_per_hour: int = 12) -> Da
     )
 
 
+def feed_outages(raw_updates: DataFrame, late_after_seconds: int = 900, due_every_seconds: int = 300) -> DataFrame:
+    """Gaps of more than ``late_after_seconds`` between successive captures, and the captures missed in each.
+
+    A capture is due in every clock slot of ``due_every_seconds``.  Only distinct capture
+    instants, a few hundred a day, are put in order.
+    """
+    captures = raw_updates.select(F.unix_micros("ingested_at_utc").alias("last")).where("last is not null").distinct()
+    gaps = captures.withColumn("next", F.lead("last").over(Window.orderBy("last"))).where(
+        F.col("next") - F.col("last") > late_after_seconds * 1_000_000)
+    slot = lambda instant: F.floor(F.col(instant) / (due_every_seconds * 1_000_000))
+    return gaps.select(
+        F.timestamp_micros("last").alias("last_capture_utc"), F.timestamp_micros("next").alias("next_capture_utc"),
+        F.expr("(next - last) div 1000000").alias("outage_seconds"),
+        (slot("next") - slot("last") - 1).cast("bigint").alias("missed_captures"),
+    )
+
+
+def fact_row_differences(upstream_fact: DataFrame, stored_fact: DataFrame) -> DataFrame:
+    """Distinct fact rows that upstream and the stored fact hold a different number of times, with both numbers.
+
+    Rows are first summed up to an order-free digest for each route, service date and
+    capture hour.  Only groups whose digests differ are compared row by row, so a fact
+    that agrees costs one small aggregate.  Both tables are read twice.
+    """
+    columns = upstream_fact.columns
+    tagged = upstream_fact.select("*", F.lit(1).alias("_up"), F.lit(0).alias("_st")).unionByName(
+        stored_fact.select("*", F.lit(0).alias("_up"), F.lit(1).alias("_st")))
+    tagged = tagged.withColumn("_group", F.xxhash64("route_id", "realtime_trip_start_date", F.date_trunc("hour", "ingested_at_utc")))
+    # NULLs are hashed as marks of their own, because hashing skips them.
+    marks = F.concat_ws("", *[F.col(c).isNull().cast("int") for c in columns])
+    signed = (F.col("_up") - F.col("_st")) * F.xxhash64(*columns, marks).cast("decimal(38,0)")
+    differing = tagged.groupBy("_group").agg(F.sum(signed).alias("_digest")).where("_digest <> 0").select("_group")
+    counts = tagged.join(differing, "_group", "left_semi").groupBy(*columns).agg(
+        F.sum("_up").cast("bigint").alias("upstream_copies"), F.sum("_st").cast("bigint").alias("stored_copies"))
+    return counts.where("upstream_copies <> stored_copies")
+
+
+def delay_gain_by_segment(fact: DataFrame) -> DataFrame:
+    """Mean delay gained from each stop to the train's next one, by route; positive where trains lose time.
+
+    A stop's delay is the last one predicted for it.  Predictions without a train or an
+    arrival are left out, and so are stops that a train visits at several scheduled
+    times, because predictions don't tell the visits apart.
+    """
+    train = ["realtime_trip_id", "static_trip_id", "realtime_trip_start_date", "route_id"]
+    timed = fact.where((F.col("realtime_trip_id") != "") & F.col("predicted_delay_seconds").isNotNull()
+                       & (F.unix_micros("predicted_arrival_time") != 0))
+    stops = timed.groupBy(*train, "stop_id").agg(
+        F.min("scheduled_arrival_utc").alias("scheduled"), F.max("scheduled_arrival_utc").alias("_latest"),
+        F.max(F.struct("ingested_at_utc", "predicted_delay_seconds"))["predicted_delay_seconds"].alias("delay"),
+    ).where("scheduled = _latest")
+    in_order = Window.partitionBy(*train).orderBy("scheduled", "stop_id")
+    runs = stops.select("route_id", F.col("stop_id").alias("from_stop_id"), F.lead("stop_id").over(in_order).alias("to_stop_id"),
+                        (F.lead("delay").over(in_order) - F.col("delay")).alias("gain"))
+    # A train's last stop has no next one, and so no gain.
+    return runs.where("gain is not null").groupBy("route_id", "from_stop_id", "to_stop_id").agg(
+        F.count("*").alias("runs"), F.avg("gain").alias("mean_gain_seconds"))
+
+
+def unmatched_trip_causes(matches: DataFrame, regular_matches: DataFrame, staged_updates: DataFrame, staged_trips: DataFrame,
+                          dated_trips: DataFrame, lengths: list[int] | None = None) -> DataFrame:
+    """What keeps each unmatched live trip from a scheduled one: calendar, route, timetable version or a shifted origin.
+
+    Fitting IDs are found by joins on their suffixes, and the nearest origin by ordering
+    live and scheduled origins together, so no live trip is compared with every
+    scheduled one.  ``lengths`` are those of the live IDs (see ``live_id_lengths``).
+    """
+    trip = ["trip_id", "start_date", "route_id"]
+    live = matches.where(F.col("match_status") != MATCHED).select(
+        F.col("realtime_trip_id").alias("trip_id"), F.col("realtime_trip_start_date").alias("start_date"), "route_id")
+    suffixes = lambda trips: trip_id_suffixes(trips, lengths).withColumnRenamed("suffix", "trip_id")
+
+    undated = staged_trips.withColumn("service_date", F.lit(None).cast("date"))
+    any_day = suffixes(undated).select("route_id", "trip_id").distinct().withColumn("_any_day", F.lit(True))
+    routes = suffixes(dated_trips).groupBy(F.col("service_date").alias("start_date"), "trip_id").agg(
+        F.min("route_id").alias("_low"), F.max("route_id").alias("_high"), F.max(F.col("route_id").isNull()).alias("_none"))
+    regular = regular_matches.where(F.col("match_status") == MATCHED).select(
+        F.col("realtime_trip_id").alias("trip_id"), F.col("realtime_trip_start_date").alias("start_date"), "route_id"
+    ).distinct().withColumn("_regular", F.lit(True))
+
+    # Live trips without a date or route match nothing here, but their updates count.
+    same = lambda left, right: reduce(and_, (left[c].eqNullSafe(right[c]) for c in trip))
+    counted = staged_updates.groupBy(*trip).agg(F.count("*").alias("update_rows"))
+    found = live.join(counted, same(live, counted), "left").select(*[live[c] for c in trip], "update_rows")
+    shifts = _nearest_origins(live, dated_trips)
+    found = found.join(any_day, ["route_id", "trip_id"], "left").join(routes, ["start_date", "trip_id"], "left").join(
+        regular, trip, "left").join(shifts, trip, "left")
+    other = F.col("_none") | (F.col("_low") != F.col("route_id")) | (F.col("_high") != F.col("route_id"))
+    flag = lambda condition, name: F.coalesce(condition, F.lit(False)).alias(name)
+    return found.select(
+        *trip, F.coalesce("update_rows", F.lit(0)).alias("update_rows"), flag(F.col("_any_day"), "service_inactive"),
+        flag(other, "other_route"), flag(F.col("_regular"), "in_regular"), "nearest_origin_shift")
+
+
+def _nearest_origins(live: DataFrame, dated_trips: DataFrame) -> DataFrame:
+    """Per live trip, how far its origin lies from the nearest scheduled one of its date, route and pattern."""
+    def parts(ids: Column) -> list[Column]:
+        form = r"(?s)^([0-9]{6})_(.*)$"
+        fits = F.regexp_like(ids, F.lit(form))
+        return [F.when(fits, F.regexp_extract(ids, form, 1)).cast("long").alias("origin"), F.regexp_extract(ids, form, 2).alias("pattern")]
+
+    behind = F.regexp_extract("trip_id", r"(?s)^[^_]*_(.*)$", 1)
+    scheduled = dated_trips.select(F.lit(None).cast("string").alias("trip_id"), F.col("service_date").alias("start_date"), "route_id", *parts(behind))
+    both = live.select("trip_id", "start_date", "route_id", *parts(F.col("trip_id"))).unionByName(scheduled.distinct()).where(
+        "origin is not null and start_date is not null and route_id is not null")
+    group = Window.partitionBy("start_date", "route_id", "pattern").orderBy("origin")
+    timetable = F.when(F.col("trip_id").isNull(), F.col("origin"))
+    before = F.max(timetable).over(group.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    after = F.min(timetable).over(group.rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    return both.select("trip_id", "start_date", "route_id", F.least(F.col("origin") - before, after - F.col("origin")).alias(
+        "nearest_origin_shift")).where("trip_id is not null")
+
+
 def prediction_error_by_lead_time(staged_updates: DataFrame, step_minutes: int = 5) -> DataFrame:
     """How far predictions lie from the last one for the same train and stop, by route and time left until arrival.
 
@@ -135,8 +251,8 @@ def prediction_error_by_lead_time(staged_updates: DataFrame, step_minutes: int =
     timed = staged_updates.where(
         (F.col("trip_id") != "") & (F.col("stop_id") != "") & F.col("start_date").isNotNull() & (micros != 0)
     ).select(*visit, "route_id", F.unix_micros("ingested_at_utc").alias("captured"), micros.alias("arrival"))
-    final = timed.groupBy(*visit).agg(F.max(F.struct("captured", "arrival")).alias("last"))
-    earlier = timed.join(final, visit).where(F.col("captured") < F.col("last.captured"))
+    last = F.max(F.struct("captured", "arrival")).over(Window.partitionBy(*visit))
+    earlier = timed.withColumn("last", last).where(F.col("captured") < F.col("last.captured"))
     step = step_minutes * 60_000_000
     lead = F.col("last.arrival") - F.col("captured")
     error = (F.col("arrival") - F.col("last.arrival")) / 1_000_000

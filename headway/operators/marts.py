@@ -2,8 +2,10 @@
 
 The marts read the stop-prediction fact restricted to the dashboard's route
 scope.  Every fact row counts (a trip seen in ten snapshots weighs ten
-times).  Each mart aggregates the fact directly, because medians do not roll
-up from finer marts.
+times).  Medians do not roll up from finer marts, so each mart comes from the
+fact, or from ``delay_counts``: the fact with equal delays of a stop, route and
+hour counted together.  These counts take the fact's place in every function
+here, add up over parts of the history, and are read in one go for many marts.
 
 Two hour keys are used on purpose.  The route mart groups by the instant at
 which the New York hour of the predicted arrival began, so the two 01:00
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from headway import DEFAULT_TOLERANCE_SECONDS, DEFAULT_TZ
 from headway.functions.clock import local_date, local_hour, local_hour_start
-from headway.functions.metrics import METRIC_COLUMNS, delay_histogram_parts, exact_mean_2dp, finish_delay_metrics
+from headway.functions.metrics import (METRIC_COLUMNS, WEIGHT, delay_histogram_parts, exact_mean_2dp, finish_delay_metrics,
+                                       weight_of, weights)
 
 ROUTE_MART = "route_delay_summary"
 STOP_ROUTE_MART = "stop_route_delay_summary"
@@ -33,13 +36,22 @@ def scope_routes(fact: DataFrame, route_scope: DataFrame) -> DataFrame:
     return fact.join(route_scope.select("route_id"), "route_id", "left_semi")
 
 
+def delay_counts(fact: DataFrame, tz: str = DEFAULT_TZ, by: Iterable[str] = ()) -> DataFrame:
+    """How many predictions each stop, route, local hour and delay has, further split by the columns ``by``.
+
+    ``predicted_arrival_time`` is the instant at which the local hour began.
+    """
+    hour = local_hour_start("predicted_arrival_time", tz).alias("predicted_arrival_time")
+    return fact.groupBy(*by, "stop_id", "route_id", hour, "predicted_delay_seconds").agg(F.sum(weight_of(fact)).alias(WEIGHT))
+
+
 def route_delay_summary(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAULT_TZ,
                         tolerance: int = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """Delay metrics per in-scope route and local hour of the predicted arrival."""
     scoped = scope_routes(fact, route_scope).select(
         "route_id",
         local_hour_start("predicted_arrival_time", tz).alias("predicted_arrival_hour_ts_ny"),
-        "predicted_delay_seconds",
+        "predicted_delay_seconds", *weights(fact),
     )
     parts = delay_histogram_parts(scoped, ["route_id", "predicted_arrival_hour_ts_ny"], "predicted_delay_seconds",
                                   tolerance)
@@ -58,7 +70,7 @@ def _local_date_hour_summary(fact: DataFrame, route_scope: DataFrame, keys: list
         *keys,
         local_date("predicted_arrival_time", tz).alias("predicted_arrival_date_ny"),
         local_hour("predicted_arrival_time", tz).alias("predicted_arrival_hour_ny"),
-        "predicted_delay_seconds",
+        "predicted_delay_seconds", *weights(fact),
     )
     group = [*keys, "predicted_arrival_date_ny", "predicted_arrival_hour_ny"]
     parts = delay_histogram_parts(scoped, group, "predicted_delay_seconds", tolerance)
@@ -77,6 +89,24 @@ def stop_delay_summary(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAUL
     return _local_date_hour_summary(fact, route_scope, ["stop_id"], tz, tolerance)
 
 
+def delay_rollups(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAULT_TZ,
+                  tolerance: int = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
+    """Delay metrics for every mix of one or all in-scope routes, local dates and hours of the day; NULL means all.
+
+    The metrics come from the delays themselves, so that medians are true ones.  Equal
+    delays are counted before they are repeated for the eight kinds of groups.
+    """
+    keys = ["route_id", "predicted_arrival_date_ny", "predicted_arrival_hour_ny"]
+    counts = scope_routes(fact, route_scope).where(F.col("predicted_delay_seconds").isNotNull()).select(
+        "route_id", local_date("predicted_arrival_time", tz).alias(keys[1]), local_hour("predicted_arrival_time", tz).alias(keys[2]),
+        "predicted_delay_seconds", weight_of(fact).alias(WEIGHT),
+    ).groupBy(*keys, "predicted_delay_seconds").agg(F.sum(WEIGHT).alias(WEIGHT))
+    mixes = [F.struct(*[F.lit(bool(mix >> i & 1)).alias(key) for i, key in enumerate(keys)]) for mix in range(8)]
+    mixed = counts.withColumn("_one", F.explode(F.array(*mixes))).select(
+        *[F.when(F.col(f"_one.{key}"), F.col(key)).alias(key) for key in keys], "predicted_delay_seconds", WEIGHT)
+    return delay_histogram_parts(mixed, keys, "predicted_delay_seconds", tolerance).select(*finish_delay_metrics(keys))
+
+
 def by_exact_mean() -> list[Column]:
     """Highest ``_sum / _n`` first, without rounding.
 
@@ -147,7 +177,8 @@ def delay_histogram(fact: DataFrame, route_scope: DataFrame, tz: str = DEFAULT_T
         "route_id",
         local_hour_start("predicted_arrival_time", tz).alias("predicted_arrival_hour_ts_ny"),
         F.expr("(predicted_delay_seconds - pmod(predicted_delay_seconds, 60)) div 60").alias("delay_minute"),
-    ).groupBy(*keys).agg(F.count("*").alias("prediction_count"))
+        weight_of(fact).alias(WEIGHT),
+    ).groupBy(*keys).agg(F.sum(WEIGHT).alias("prediction_count"))
     return counts.select(
         "route_id",
         local_date("predicted_arrival_hour_ts_ny", tz).alias("predicted_arrival_date_ny"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headway.operators import diagnostics, staging
+from headway.operators import diagnostics, matching, staging
 from headway.plans.model import TransitModel
 
 
@@ -60,3 +60,22 @@ def suffix_fanout_without_calendar(spark: SparkSession, root: str) -> DataFrame:
 def prediction_error_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
     """How far arrival predictions lie from the last one made, by route and time left until arrival."""
     return diagnostics.prediction_error_by_lead_time(TransitModel(spark, root).stg_stop_updates)
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Times of more than 15 minutes without a capture."""
+    return diagnostics.feed_outages(TransitModel(spark, root).raw_stop_updates)
+
+
+def delay_gain_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Where trains lose or make up time, by route and pair of successive stops."""
+    return diagnostics.delay_gain_by_segment(TransitModel(spark, root).fct_stop_predictions)
+
+
+def unmatched_trip_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why live trips have no scheduled trip."""
+    model = TransitModel(spark, root)
+    regular = TransitModel(spark, root, variant=staging.REGULAR, live_trips=model.realtime_trips)
+    return diagnostics.unmatched_trip_causes(
+        model.realtime_trip_matches, regular.realtime_trip_matches, model.stg_stop_updates, model.stg_trips,
+        model.active_static_trips, matching.live_id_lengths(model.realtime_trips))

@@ -9,8 +9,14 @@ the lookback stay missing (``reconcile`` shows where).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from headway.functions.clock import instant
 from headway.operators import diagnostics
 from headway.plans.model import TransitModel
 from headway.session import new_work_dir, prepare
@@ -58,6 +64,34 @@ def incremental_refresh(spark: SparkSession, root: str, fact_path: str, work_dir
     return fact_store.read_fact(spark, fact_path)
 
 
+def fact_by_timetable_in_force(spark: SparkSession, root: str, deliveries: Mapping[datetime, str]) -> DataFrame:
+    """The fact with each prediction compared to the timetable in force when it was captured.
+
+    ``deliveries`` gives the timetable variant that comes into force at each instant and
+    holds until the next one.  Earlier captures give no rows.  ``timetable_valid_from`` is
+    the start of the delivery used, so a later delivery changes no earlier capture's rows.
+    Each delivery reads only its own captures of the history; live trips and service
+    dates are those of the whole history.
+    """
+    live_trips = TransitModel(spark, root).realtime_trips
+    starts = sorted(deliveries)
+    facts = []
+    for start, end in zip(starts, [*starts[1:], None]):
+        captured = F.col("ingested_at_utc") >= instant(start)
+        if end is not None:
+            captured &= F.col("ingested_at_utc") < instant(end)
+        model = TransitModel(spark, root, variant=deliveries[start], live_trips=live_trips,
+                             fact_updates=RawTables(spark, root).stop_updates.where(captured))
+        facts.append(model.fct_stop_predictions.withColumn("timetable_valid_from", instant(start)))
+    return reduce(DataFrame.unionByName, facts)
+
+
+def row_differences(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
+    """Rows that the stored fact lacks, has too many of, or holds with other values than upstream."""
+    prepare(spark)
+    return diagnostics.fact_row_differences(TransitModel(spark, root).stored_fact, fact_store.read_fact(spark, fact_path))
+
+
 def reconcile(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
     """Upstream fact rows against the stored fact per route and service date."""
     prepare(spark)

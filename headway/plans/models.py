@@ -177,3 +177,9 @@ def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delays per in-scope route and local hour, counted by the minute."""
     model = TransitModel(spark, root)
     return marts.delay_histogram(model.fct_stop_predictions, model.route_scope, model.tz)
+
+
+def delay_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Delay metrics for every mix of one or all routes, local dates and hours of the day."""
+    model = TransitModel(spark, root)
+    return marts.delay_rollups(model.fct_stop_predictions, model.route_scope, model.tz, model.tolerance)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +49,21 @@ def load_timetable_folder(spark: SparkSession, folder: str, target_root: str, lo
     stamp = F.lit((loaded_at or datetime.now(timezone.utc)).isoformat()).alias("loaded_at_utc")
     for table, source in sources.items():
         source.select("*", stamp).write.mode("overwrite").parquet(table_path(target_root, f"gtfs_{table}"))
+
+
+def timetable_contents(spark: SparkSession, target_root: str) -> DataFrame:
+    """For each column of the raw timetable tables, how many rows were written, are filled, and differ.
+
+    ``distinct_values`` compares filled texts exactly.  Each table is read once.
+    """
+    reports = []
+    for table, columns in REQUIRED_COLUMNS.items():
+        rows = spark.read.parquet(table_path(target_root, f"gtfs_{table}"))
+        counts = rows.agg(F.count("*").alias("rows"), *[
+            count for c in columns for count in (F.count(F.when(F.col(c) != "", 1)).alias(f"{c}_filled"),
+                                                 F.count_distinct(F.when(F.col(c) != "", F.col(c))).alias(f"{c}_distinct"))])
+        per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("rows").alias("rows_written"),
+                                        F.col(f"{c}_filled").alias("filled_values"), F.col(f"{c}_distinct").alias("distinct_values"))
+                               for c in columns])
+        reports.append(counts.select(F.lit(table).alias("table_name"), F.inline(per_column)))
+    return reduce(DataFrame.unionByName, reports)

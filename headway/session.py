@@ -92,8 +92,13 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        fs, path = _file_system(spark, folder)
-        fs.delete(path, True)
+        discard(spark, folder)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, path = _file_system(spark, folder)
+    fs.delete(path, True)
 
 
 def _file_system(spark: SparkSession, path: str) -> tuple:

@@ -1,19 +1,23 @@
-"""The stored stop-prediction fact: full rebuilds, lookback batches and keyed merges.
+"""The stored stop-prediction fact: full rebuilds, lookback batches, keyed merges and corrections.
 
 The fact is stored as Parquet partitioned by ``ingest_date``, the UTC date of
-``ingested_at_utc``.  The merge key ``(realtime_trip_id, stop_id,
-ingested_at_utc)`` contains the ingestion instant, so a key never moves
-between partitions: a merge rewrites only the dates its batch touches and
-carries over their other rows.  Without a table format there is no
-transactional MERGE, so the merge stages the new partition contents in a
-work folder first and then swaps them in with dynamic partition overwrite.
-Before the swap it notes how far the fact reached; if it dies half-way, the
-next refresh starts from there and takes in the same rows again.  A single
-writer is assumed, and reruns are idempotent.
+``ingested_at_utc``.  A merge or a correction rewrites only the dates it
+touches and carries over their other rows.  Without a table format there is no
+transaction, so a change first stages the whole new contents of those dates,
+notes beside the fact that they are complete, and only then puts them in place.
+If it dies before the note, the fact is as it was; if it dies after it, the next
+change puts the staged dates in place first.  A single writer is assumed, and
+reruns are idempotent.
+
+Beside the fact lies a table of its delay counts by ingestion date, from which
+marts are built.  Every change first lists the dates it touches, and
+``current_counts`` counts only these anew, so rows that a change took away leave
+the counts too.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -22,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.functions.clock import instant
+from headway.operators import marts
 from headway.operators.facts import FACT_COLUMNS, FACT_KEY
-from headway.session import folder_names, path_has_data, scratch_folder
+from headway.session import discard, folder_names, path_has_data, scratch_folder
+from headway.sources.change_notes import dates_literal, forget_change, note_change, overwrite, unfinished_changes
 
 PARTITION = "ingest_date"
 LOOKBACK = timedelta(hours=1)
@@ -41,6 +47,9 @@ FACT_SCHEMA = T.StructType([
     T.StructField(PARTITION, T.DateType()),
 ])
 
+COUNT_SCHEMA = (f"stop_id string, route_id string, predicted_arrival_time timestamp, predicted_delay_seconds bigint, "
+                f"{marts.WEIGHT} bigint, {PARTITION} date")
+
 
 def with_partition(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, F.to_date("ingested_at_utc").alias(PARTITION))
@@ -67,45 +76,74 @@ def _clustered(fact: DataFrame) -> DataFrame:
 
 def write_full_fact(fact: DataFrame, path: str) -> None:
     """Replace the stored fact whole (all partitions)."""
+    _note_uncounted(fact.sparkSession, path, [], everything=True)
     (_clustered(with_partition(fact))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION)
         .parquet(path))
-    if _unfinished_merge(fact.sparkSession, path):
-        _note_merge(fact.sparkSession, path, None, unfinished=False)
+    forget_change(fact.sparkSession, path)
+
 
+def _note_uncounted(spark: SparkSession, target: str, dates: list, everything: bool = False) -> None:
+    """List dates whose delay counts no longer hold; without dates, ``everything`` says that of all."""
+    (spark.range(1, numPartitions=1).select(F.explode(dates_literal(dates or [None])).alias(PARTITION), F.lit(everything).alias("everything"))
+        .write.mode("append").parquet(f"{target}_uncounted"))
 
-def _note_merge(spark: SparkSession, target: str, newest: int | None, unfinished: bool) -> None:
-    note = spark.createDataFrame([(newest, unfinished)], "newest_micros bigint, unfinished boolean")
-    note.coalesce(1).write.mode("overwrite").parquet(f"{target}_merge_note")
 
+def current_counts(spark: SparkSession, target: str, tz: str) -> DataFrame:
+    """The delay counts of the stored fact, after counting the dates anew that have changed since the last call.
 
-def _unfinished_merge(spark: SparkSession, target: str) -> list:
-    """The note of a merge into ``target`` that has not ended, if there is one."""
-    path = f"{target}_merge_note"
-    return spark.read.parquet(path).where("unfinished").collect() if path_has_data(spark, path) else []
+    They have the columns of ``marts.delay_counts`` and add up over ingestion dates.
+    """
+    complete_change(spark, target)
+    counts, noted = f"{target}_delay_counts", f"{target}_uncounted"
+    notes = spark.read.parquet(noted).distinct().collect() if path_has_data(spark, noted) else []
+    if notes or not path_has_data(spark, counts):
+        known = path_has_data(spark, counts) and not any(note.everything for note in notes)
+        dates = [note[PARTITION] for note in notes]
+        rows = _of_dates(spark, target, dates) if known else spark.read.schema(FACT_SCHEMA).parquet(target)
+        # A date without rows keeps one that stands for no prediction, so that its old counts are overwritten.
+        none_left = spark.range(1).select(F.explode(dates_literal(dates if known else [])).alias(PARTITION), F.lit(0).cast("long").alias(marts.WEIGHT))
+        (marts.delay_counts(rows, tz, by=[PARTITION]).unionByName(none_left, allowMissingColumns=True)
+            .hint("rebalance", PARTITION)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if known else "static")
+            .partitionBy(PARTITION).parquet(counts))
+        if notes:
+            overwrite(spark.range(0).select(F.lit(None).cast("date").alias(PARTITION), F.lit(False).alias("everything")), noted)
+    return spark.read.schema(COUNT_SCHEMA).parquet(counts).where(F.col(marts.WEIGHT) > 0).drop(PARTITION)
+
+
+def complete_change(spark: SparkSession, target: str) -> None:
+    """Put the staged dates of a change that stopped half-way in place; nothing happens if there is none."""
+    for note in unfinished_changes(spark, target):
+        _swap_in(spark.read.schema(FACT_SCHEMA).parquet(note.staged), target)
+        for day in note.emptied:
+            _empty(spark, target, day)
+        forget_change(spark, target)
 
 
 def _newest_micros(spark: SparkSession, path: str) -> int | None:
-    """The newest instant up to which the stored fact is whole; reads one column of the last stored date."""
-    unfinished = _unfinished_merge(spark, path)
-    if unfinished:
-        return unfinished[0].newest_micros
+    """The newest stored ingestion instant; reads one column of the last stored date that has rows."""
     days = [name.partition("=")[2] for name in folder_names(spark, path) if name.startswith(f"{PARTITION}=2")]
     if not days:
         return None
-    last = F.col(PARTITION) == F.lit(date.fromisoformat(max(days)))
-    stored = spark.read.schema(FACT_SCHEMA).parquet(path).where(last)
-    return stored.agg(F.unix_micros(F.max("ingested_at_utc"))).first()[0]
+    stored = spark.read.schema(FACT_SCHEMA).parquet(path)
+    for day in sorted(days, reverse=True):
+        last = F.col(PARTITION) == F.lit(date.fromisoformat(day))
+        newest = stored.where(last).agg(F.unix_micros(F.max("ingested_at_utc"))).first()[0]
+        if newest is not None:
+            return newest
+    return None
 
 
 def lookback_cutoff(spark: SparkSession, fact_path: str, lookback: timedelta = LOOKBACK) -> datetime | None:
     """Newest stored ingestion instant minus ``lookback``; None for a missing or empty target.
 
-    The cutoff comes from the target, never from the clock.  After a merge that
-    did not end it is the one that merge started from.
+    The cutoff comes from the target, never from the clock.  A change that stopped
+    half-way is completed first.
     """
+    complete_change(spark, fact_path)
     newest = _newest_micros(spark, fact_path)
     return None if newest is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest) - lookback
 
@@ -135,6 +173,7 @@ def merge_fact(spark: SparkSession, target: str, batch: DataFrame, rejects: str,
     rows with its key, or is inserted.  Only the ingestion dates the accepted
     rows touch are rewritten.
     """
+    complete_change(spark, target)
     key = list(FACT_KEY)
     with scratch_folder(spark, work_dir) as scratch:
         with_partition(batch).write.parquet(f"{scratch}/batch")
@@ -148,23 +187,67 @@ def merge_fact(spark: SparkSession, target: str, batch: DataFrame, rejects: str,
                 .partitionBy(PARTITION).parquet(rejects))
         accepted = staged.join(repeated, key, "left_anti")
 
-        touched = [row[0] for row in accepted.select(PARTITION).distinct().collect()]
+        touched = _dates(accepted)
         if touched:
             merged = accepted
             if fact_exists(spark, target):
-                current = spark.read.schema(FACT_SCHEMA).parquet(target).where(
-                    F.col(PARTITION).isin(touched) | (F.col(PARTITION).isNull() & F.lit(None in touched)))
-                merged = current.join(accepted.select(*key), key, "left_anti").unionByName(accepted)
-            merged.write.parquet(f"{scratch}/merged")
-            if not _unfinished_merge(spark, target):
-                _note_merge(spark, target, _newest_micros(spark, target), unfinished=True)
-            _swap_in(spark.read.parquet(f"{scratch}/merged"), target)
-        # A batch without rows also completes what an earlier merge left open.
-        if _unfinished_merge(spark, target):
-            _note_merge(spark, target, None, unfinished=False)
+                merged = _of_dates(spark, target, touched).join(accepted.select(*key), key, "left_anti").unionByName(accepted)
+            _replace_dates(spark, target, merged, touched, work_dir)
     return MergeOutcome(touched, rejected_count)
 
 
+def replace_rows(spark: SparkSession, target: str, outdated: DataFrame, fresh: DataFrame, work_dir: str) -> list:
+    """Replace all stored rows that ``outdated`` names by the rows of ``fresh``; returns the rewritten dates.
+
+    ``outdated`` holds values of one or more fact columns, such as service dates or
+    trips; a stored row is outdated if it equals one of them in all of these columns.
+    Rows may be outdated without a fresh row, and repeated fresh rows stay repeated.
+    """
+    complete_change(spark, target)
+    columns = outdated.columns
+    with scratch_folder(spark, work_dir) as scratch:
+        with_partition(fresh).write.parquet(f"{scratch}/fresh")
+        outdated.distinct().write.parquet(f"{scratch}/outdated")
+        fresh, outdated = spark.read.parquet(f"{scratch}/fresh"), spark.read.parquet(f"{scratch}/outdated")
+        stored = spark.read.schema(FACT_SCHEMA).parquet(target)
+        touched = _dates(stored.join(outdated, columns, "left_semi").select(PARTITION).union(fresh.select(PARTITION)))
+        if touched:
+            kept = _of_dates(spark, target, touched).join(outdated, columns, "left_anti")
+            _replace_dates(spark, target, kept.unionByName(fresh), touched, work_dir)
+    return touched
+
+
+def _dates(rows: DataFrame) -> list:
+    """The ingestion dates of ``rows``: one value for each day of the history at most."""
+    return [row[0] for row in rows.select(PARTITION).distinct().collect()]
+
+
+def _of_dates(spark: SparkSession, target: str, dates: list) -> DataFrame:
+    """The stored rows of the given ingestion dates."""
+    known = [day for day in dates if day is not None]
+    return spark.read.schema(FACT_SCHEMA).parquet(target).where(
+        F.col(PARTITION).isin(known) | (F.col(PARTITION).isNull() & F.lit(None in dates)))
+
+
+def _replace_dates(spark: SparkSession, target: str, rows: DataFrame, dates: list, work_dir: str) -> None:
+    """Make ``rows`` the whole contents of the given dates of the stored fact."""
+    staged = f"{work_dir}/dates-{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    held = _dates(spark.read.schema(FACT_SCHEMA).parquet(staged))
+    _note_uncounted(spark, target, dates)
+    note_change(spark, target, staged, [day for day in dates if day not in held])
+    complete_change(spark, target)
+    discard(spark, staged)
+
+
+def _empty(spark: SparkSession, target: str, day: date | None) -> None:
+    """Leave a date of the stored fact without rows, which overwriting it with no rows would not do."""
+    folder = f"{target}/{PARTITION}={day or '__HIVE_DEFAULT_PARTITION__'}"
+    columns = T.StructType([field for field in FACT_SCHEMA.fields if field.name != PARTITION])
+    (spark.createDataFrame([], columns).coalesce(1)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder))
+
+
 def _swap_in(merged: DataFrame, target: str) -> None:
     """Replace the partitions that ``merged`` holds."""
     (_clustered(merged)
