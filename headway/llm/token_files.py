@@ -12,7 +12,7 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import BinaryIO
 
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,9 +30,11 @@ from headway.llm.text_arrays import NOT_SPACE, chunks, span_hashes, text_buffers
 
 MAGIC = b"TIDS"
 #: A segment ends with the document that brings it to so many ids.
-SEGMENT_IDS = 1 << 21
-#: Words whose ids a task remembers before it starts anew.
+SEGMENT_IDS = 1 << 20
+#: Words whose ids a Python process remembers.  Beyond them the later half is forgotten: frequent words come early.
 REMEMBERED_WORDS = 1_000_000
+#: Bytes of text that are tokenized at once.
+TEXT_BYTES = 1 << 20
 #: Letters whose lower case and composed form are single characters.
 _SIMPLE = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
 _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -55,7 +57,9 @@ class TextEncoder:
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = (whole("One two.\n\tthree") == whole("one") + whole("two") + whole(".") + whole("three")
                         and all(self._simple(w) == whole(w) for w in ("word", "Élève", "straße", "ÄÖ")))
-        self._forget()
+        #: Hashes of all known words, in order, and each one's number among the words in ``ids``.
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.bounds, self.ids = array("q", [0]), array("i")
 
     def _simple(self, word: str) -> list[int]:
         word = word.lower()
@@ -63,18 +67,32 @@ class TextEncoder:
         return [token.id for token in self.model.tokenize(spelled)]
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.bounds, self.ids = array("q", [0]), array("i")
+        kept = REMEMBERED_WORDS // 2
+        early = self.number < kept
+        self.known, self.number = self.known[early], self.number[early]
+        del self.bounds[kept + 1:]
+        del self.ids[self.bounds[-1]:]
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         simple = [_SIMPLE.fullmatch(word) is not None for word in words]
         other = [word for word, plain in zip(words, simple) if not plain]
         encoded = iter(self.tokenizer.encode_batch_fast(other, add_special_tokens=False))
-        for key, word, plain in zip(hashes, words, simple):
-            self.place[key] = len(self.bounds) - 1
+        for word, plain in zip(words, simple):
             self.ids.extend(self._simple(word) if plain else next(encoded).ids)
             self.bounds.append(len(self.ids))
 
+    def _numbers(self, hashes: np.ndarray, spell: Callable[[int], str]) -> np.ndarray:
+        """The words' numbers in ``ids``, by their sorted hashes; ``spell`` gives the text of one still unknown."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != hashes) if len(self.known) else np.arange(len(hashes))
+        first = len(self.bounds) - 1
+        self._learn([spell(i) for i in new.tolist()])
+        self.number = np.insert(self.number, at[new], np.arange(first, first + len(new), dtype=np.int32))
+        self.known = np.insert(self.known, at[new], hashes[new])
+        return self.number[np.searchsorted(self.known, hashes)]
+
     def __call__(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each closed by ``end_id``, and their number for each text."""
         if not self.by_word:
@@ -89,15 +107,10 @@ class TextEncoder:
         starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
         first = np.searchsorted(starts, offsets)
         keys, example, spread = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.place) > REMEMBERED_WORDS:
-            self._forget()
-        new = [i for i, key in enumerate(keys) if key not in self.place]
-        raw, at = data.tobytes(), example.tolist()
-        self._learn([keys[i] for i in new], [raw[starts[at[i]]:ends[at[i]]].decode() for i in new])
+        raw = data.tobytes()
+        place = self._numbers(keys, lambda i: raw[starts[example[i]]:ends[example[i]]].decode())
 
         bounds, known = np.frombuffer(self.bounds, np.int64), np.frombuffer(self.ids, np.int32)
-        place = np.fromiter((self.place[key] for key in keys), np.int64, len(keys))
         begin, size = bounds[place][spread], (bounds[place + 1] - bounds[place])[spread]
         reached = np.concatenate(([0], np.cumsum(size)))
         lengths = reached[first[1:]] - reached[first[:-1]] + 1
@@ -162,8 +175,8 @@ def read_segments(source: BinaryIO) -> Iterator[tuple[list[int | None], np.ndarr
         yield [None if gone else d for d, gone in zip(doc_ids.tolist(), missing.tolist())], lengths, decode(coded, length, counts)
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> DataFrame:
-    """Tokenize ``docs (doc_id, text)`` and write the ids in ascending ``doc_id`` order, one file per range of it.
+def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, order: Column | None = None) -> DataFrame:
+    """Tokenize ``docs (doc_id, text)`` and write the ids in ascending ``order``, one file per range of it.
 
     Returns the stored list of files: ``path``, ``part`` (their order) and ``ids`` (how
     many).  A repeated or lost task leaves a file that is not on the list.
@@ -178,7 +191,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             output.write(segment_bytes(names, np.concatenate(lengths), np.concatenate(ids)))
 
         for batch in batches:
-            for part in chunks(batch):
+            for part in chunks(batch, size=TEXT_BYTES):
                 if output is None:
                     encoder = _encoder(tokenizer_path)
                     system, place = fs.FileSystem.from_uri(folder)
@@ -202,8 +215,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                 ["path", "part", "ids"])
 
     listed = f"{folder}-list"
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).repartitionByRange(
-        "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, "path string, part int, ids long").write.parquet(listed)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    docs.select(doc_id, F.col("text").cast("string").alias("text"), (doc_id if order is None else order).alias("_order")).repartitionByRange(
+        "_order").sortWithinPartitions("_order", "doc_id", "text").drop("_order").mapInArrow(write, "path string, part int, ids long").write.parquet(listed)
     return spark.read.schema("path string, part int, ids long").parquet(listed)
 
 
@@ -233,11 +247,12 @@ def read_token_files(files: DataFrame) -> DataFrame:
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def store_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
+def store_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = 1, order: Column | None = None) -> DataFrame:
     """Write all of ``docs`` as token files in the shared folder and describe what they hold, read back from them.
 
+    The files follow ``doc_id``, or the expression ``order``.
     Null and empty texts have the end id only.  Rows without ``doc_id`` come first;
     rows that share one keep their own entries.  Other columns are ignored.
     """
     folder = shared_folder(docs.sparkSession, "tokens")
-    return read_token_files(write_token_files(docs, tokenizer_path, folder, end_id))
+    return read_token_files(write_token_files(docs, tokenizer_path, folder, end_id, order))
