@@ -1,12 +1,15 @@
 """From crawled documents to token files: the corpus pipeline.
 
 Each stage takes all documents that the one before kept, and its result is stored
-before the next one reads it.
+before the next one reads it.  Null and empty texts have no language, so the first
+stage drops them; repeated rows are near duplicates, of which one stays.  Without
+documents every stage gives an empty table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.llm.decontamination import drop_contaminated
 from headway.llm.jaccard_join import drop_near_duplicates
@@ -38,8 +41,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Write the token files and list what they hold."""
-    return store_token_ids(docs, tokenizer_file())
+    """Write the token files and list what they hold.
+
+    Documents come in a shuffled order, so that the copies which the mix makes of one
+    don't lie next to each other.
+    """
+    return store_token_ids(docs, tokenizer_file(), order=F.xxhash64(F.monotonically_increasing_id()))
 
 
 STAGES = [
