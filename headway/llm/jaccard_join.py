@@ -38,6 +38,8 @@ from headway.session import new_work_dir
 
 #: Shingles held by one search block, at eight bytes each.
 BLOCK_SHINGLES = 500_000
+#: Shingles that one hash bucket holds on average at most, so that buckets don't grow with the corpus.
+BUCKET_SHINGLES = 8_000_000
 #: Most list entries probed in one vectorised step.
 PROBES_AT_ONCE = 1 << 20
 
@@ -60,7 +62,10 @@ def _set_sizes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _dealt_shingles(docs: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Shingles of each text chunk, packed into one row per hash bucket; equal sets of a chunk are sent once."""
+    """Shingles of each text chunk, packed into one row per hash bucket; equal sets of a chunk are sent once.
+
+    ``owners`` are places in the chunk's ``ids`` and ``sizes``, which its first row holds.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serial = 0
@@ -83,15 +88,18 @@ def _dealt_shingles(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                 tokens, owners = tokens[order], owners[order]
                 present, begins = np.unique(bucket[order], return_index=True)
                 rows = []
+                about = ids.tobytes(), sizes.tobytes()
                 for number, a, b in zip(present.tolist(), begins.tolist(), [*begins[1:].tolist(), len(tokens)]):
                     own, counts = np.unique(owners[a:b], return_counts=True)
-                    rows.append((f"{TaskContext.get().partitionId()}-{serial}", number, ids[own].tobytes(), sizes[own].tobytes(),
+                    rows.append((f"{TaskContext.get().partitionId()}-{serial}", number, *about, own.tobytes(),
                                  counts.astype(np.int32).tobytes(), tokens[a:b].tobytes()))
+                    about = b"", b""
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
                                                  schema=pa.schema([("chunk", pa.string()), ("bucket", pa.int32()), ("ids", pa.binary()),
-                                                                   ("sizes", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary())]))
+                                                                   ("sizes", pa.binary()), ("owners", pa.binary()), ("counts", pa.binary()),
+                                                                   ("tokens", pa.binary())]))
 
-    return docs.mapInArrow(deal, "chunk string, bucket int, ids binary, sizes binary, counts binary, tokens binary")
+    return docs.mapInArrow(deal, "chunk string, bucket int, ids binary, sizes binary, owners binary, counts binary, tokens binary")
 
 
 def _shared_only(rows: pd.DataFrame) -> pd.DataFrame:
@@ -105,9 +113,9 @@ def _shared_only(rows: pd.DataFrame) -> pd.DataFrame:
         begin, end = end, end + int(counts.sum())
         shared = spread[begin:end] > 1
         left = np.add.reduceat(shared, np.concatenate(([0], np.cumsum(counts[:-1]))), dtype=np.int32)
-        kept.append((row.chunk, row.ids, row.sizes, left.tobytes(), tokens[begin:end][shared].tobytes(),
+        kept.append((row.chunk, row.ids, row.sizes, row.owners, left.tobytes(), tokens[begin:end][shared].tobytes(),
                      spread[begin:end][shared].tobytes()))
-    return pd.DataFrame(kept, columns=["chunk", "ids", "sizes", "counts", "tokens", "spread"])
+    return pd.DataFrame(kept, columns=["chunk", "ids", "sizes", "owners", "counts", "tokens", "spread"])
 
 
 def _with_possible_partners(percent: int):
@@ -116,18 +124,18 @@ def _with_possible_partners(percent: int):
     def keep(rows: pd.DataFrame) -> pd.DataFrame:
         read = lambda name, kind: np.frombuffer(b"".join(rows[name]), dtype=kind)
         counts = read("counts", np.int32)
-        owner = np.repeat(read("ids", np.int64), counts)
+        owner = np.repeat(read("owners", np.int32), counts)
         tokens, spread = read("tokens", np.uint64), read("spread", np.int32)
         order = np.lexsort((tokens, spread, owner))
         owner, tokens = owner[order], tokens[order]
-        size_of = dict(zip(read("ids", np.int64).tolist(), read("sizes", np.int32).tolist()))
+        ids, sizes = read("ids", np.int64).tolist(), read("sizes", np.int32).tolist()
         present, begins = np.unique(owner, return_index=True)
         kept = []
-        for doc_id, a, b in zip(present.tolist(), begins.tolist(), [*begins[1:].tolist(), len(owner)]):
-            size = size_of[doc_id]
+        for place, a, b in zip(present.tolist(), begins.tolist(), [*begins[1:].tolist(), len(owner)]):
+            size = sizes[place]
             spare = b - a - (percent * size + 99) // 100
             if spare >= 0:
-                kept.append((doc_id, size, tokens[a:a + spare + 1].view(np.int64).tolist(), np.sort(tokens[a:b]).tobytes()))
+                kept.append((ids[place], size, tokens[a:a + spare + 1].view(np.int64).tolist(), np.sort(tokens[a:b]).tobytes()))
         return pd.DataFrame(kept, columns=["doc_id", "n_shingles", "rarest", "shared"])
 
     return keep
@@ -230,9 +238,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     classes = sizes.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_all = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-in_all // BUCKET_SHINGLES))
     shared = _dealt_shingles(docs, width, buckets).groupBy("bucket").applyInPandas(
-        _shared_only, "chunk string, ids binary, sizes binary, counts binary, tokens binary, spread binary")
+        _shared_only, "chunk string, ids binary, sizes binary, owners binary, counts binary, tokens binary, spread binary")
     possible = shared.groupBy("chunk").applyInPandas(
         _with_possible_partners(percent), "doc_id long, n_shingles long, rarest array<long>, shared binary")
     possible.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").write.parquet(f"{work}/possible")

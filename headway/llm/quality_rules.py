@@ -67,8 +67,12 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "lang", "source", "counted.*", "n_symbols", "n_capitals", "n_dup_lines")
 
 
-def learned_limits(measured: DataFrame, fence: float, least_rows: int) -> DataFrame:
-    """For each (lang, source): the lowest and highest accepted value of every measure."""
+def learned_limits(measured: DataFrame, fence: float, prior_rows: int) -> DataFrame:
+    """For each (lang, source): the lowest and highest accepted value of every measure.
+
+    They lie between those of the group and of its whole language, as if the language
+    had given the group ``prior_rows`` more texts, so small groups lean on their language.
+    """
     parts = measures()
     groups = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_bigint(m.rate).alias(m.name) for m in parts])
     languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_bigint(m.name).alias(m.name) for m in parts])
@@ -84,19 +88,20 @@ def learned_limits(measured: DataFrame, fence: float, least_rows: int) -> DataFr
         return frame.select(*keys, *columns)
 
     own, shared = with_limits(groups).alias("own"), with_limits(languages).alias("shared")
-    chosen = lambda name: F.when(F.col("own.n") >= least_rows, F.col(f"own.{name}")).otherwise(F.col(f"shared.{name}"))
+    between = lambda limit: ((F.col("own.n") * F.col(f"own.{limit}") + prior_rows * F.col(f"shared.{limit}")) / (F.col("own.n") + prior_rows))
+    chosen = lambda name: F.struct(between(f"{name}.low").alias("low"), between(f"{name}.high").alias("high"))
     return own.join(shared, F.col("own.lang").eqNullSafe(F.col("shared.lang")), "left").select(F.col("own.lang").alias("_lang"), F.col("own.source").alias("_source"),
                          *[chosen(m.name).alias(f"_{m.name}") for m in parts])
 
 
-def judge_quality(docs: DataFrame, fence: float = 4.0, least_rows: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, fence: float = 4.0, prior_rows: int = 200) -> DataFrame:
     """Judge each text of ``docs (doc_id, text, lang, source)``.
 
     Returns one row per input row with its base counts, ``base_failed`` (fewer
     than 50 words, or more than half of them in repeated three-word windows),
     ``outlier`` (the first measure outside its group's limits, else null) and
     ``kept`` (neither).  ``fence`` is how many middle-half widths beyond that half
-    are still accepted; ``least_rows`` is what a group needs for limits of its own.
+    are still accepted; ``prior_rows`` is how strongly small groups lean on their language.
     A null text has no words and fails; null languages and sources form groups
     of their own.  Other columns are ignored.
     """
@@ -105,7 +110,7 @@ def judge_quality(docs: DataFrame, fence: float = 4.0, least_rows: int = 200) ->
     path = f"{new_work_dir(spark, 'quality')}/measured"
     measured.write.parquet(path)
     measured = spark.read.schema(measured.schema).parquet(path)
-    limits = learned_limits(measured, fence, least_rows)
+    limits = learned_limits(measured, fence, prior_rows)
     outside = [F.when((m.rate < F.col(f"_{m.name}.low")) | (m.rate > F.col(f"_{m.name}.high")), F.lit(m.name)) for m in measures()]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (

@@ -1,18 +1,22 @@
 """Web archives: pages written as WARC records, one gzip member each, and read back record by record.
 
 The reader holds one record's header and a small buffer.  It inflates each member
-as its bytes arrive, frames the payload by the content lengths and checks it
-against the stored digest, so archives of any size can be read in one pass.
+as its bytes arrive, frames the record by its content length and checks the payload
+against the stated digest, if there is one, so archives of any size and origin can be
+read in one pass.  An HTTP payload is the body as it was stored.
 """
 
 from __future__ import annotations
 
 import gzip
+import hashlib
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -23,6 +27,10 @@ from pyspark.sql import functions as F
 from headway.llm.files import shared_folder
 
 READ_BYTES = 1 << 16
+#: An HTTP header is looked for in so many bytes of a record.
+HEADER_BYTES = 1 << 20
+#: What a page without id is archived under.
+NO_PAGE = "<urn:no-page>"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -44,11 +52,29 @@ def _headers(lines: list[str]) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
-def record_bytes(page_id: str, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+class StatedDigest:
+    """A digest as archives state it, ``algorithm:value`` in hexadecimal or base 32; unknown algorithms fit anything."""
+
+    def __init__(self, stated: str):
+        name, _, self.value = stated.partition(":")
+        name = name.lower().replace("-", "")
+        self.check = hashlib.new(name) if name in ("md5", "sha1", "sha256", "sha512") else None
+
+    def update(self, piece: bytes) -> None:
+        if self.check:
+            self.check.update(piece)
+
+    def fits(self) -> bool:
+        if self.check is None:
+            return True
+        return self.value.lower().rstrip("=") in (self.check.hexdigest(), b32encode(self.check.digest()).decode().lower().rstrip("="))
+
+
+def record_bytes(page_id: str | None, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One gzip member.  A revisit keeps the response's headers and leaves out the payload that another record holds."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     kind = "response" if refers_to is None else "revisit"
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", "WARC-Date: 1970-01-01T00:00:00Z",
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {NO_PAGE if page_id is None else f'<urn:page:{page_id}>'}", "WARC-Date: 1970-01-01T00:00:00Z",
              f"WARC-Target-URI: {' '.join(url.split())}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is None:
         block += payload
@@ -104,26 +130,47 @@ class _Member:
         return self.buffer
 
 
+def _http_parts(pieces: Iterator[bytes]) -> tuple[dict[str, str], Iterator[bytes]]:
+    """The header of a stored HTTP message and the pieces of its body; without a header all is body."""
+    held = b""
+    for piece in pieces:
+        held += piece
+        head, end, body = held.partition(b"\r\n\r\n")
+        if end:
+            return _headers(head.decode("utf-8", "replace").split("\r\n")[1:]), chain([body], pieces)
+        if len(held) > HEADER_BYTES:
+            break
+    return {}, chain([held], pieces)
+
+
 def read_records(source: BinaryIO) -> Iterator[Record]:
-    """The records of an open archive in order, each verified; raises ``BrokenArchive`` at the first fault."""
+    """The records of an open archive in order, each verified; raises ``BrokenArchive`` at the first fault.
+
+    Records of any type are read.  Only those that hold HTTP messages have ``http``
+    headers.  A revisit's payload is that of the record it refers to.
+    """
     ahead = source.read(READ_BYTES)
     while ahead:
         member = _Member(source, ahead)
         if not member.line().startswith("WARC/"):
             raise BrokenArchive("a record does not start with its version")
         record = Record(_headers(member.header_lines()))
-        length = int(record.headers["content-length"])
-        before = len(b"\r\n".join(head := [line.encode() for line in member.header_lines()])) + (4 if head else 2)
-        record.http = _headers([line.decode() for line in head[1:]])
-        check = sha256()
-        for piece in member.take(length - before):
+        length = record.headers.get("content-length", "")
+        if not length.isdecimal():
+            raise BrokenArchive("a record does not state its length")
+        body = member.take(int(length))
+        if record.headers.get("content-type", "").lower().startswith("application/http"):
+            record.http, body = _http_parts(body)
+        stated, check = StatedDigest(record.headers.get("warc-payload-digest", "")), sha256()
+        for piece in body:
             check.update(piece)
+            stated.update(piece)
             record.payload_bytes += len(piece)
-        record.payload_digest = record.headers["warc-payload-digest"].partition(":")[2]
-        if record.headers["warc-type"] == "revisit":
-            record.payload_bytes = int(record.http["content-length"])
-        elif check.hexdigest() != record.payload_digest:
-            raise BrokenArchive(f"the payload of {record.headers['warc-record-id']} does not match its digest")
+        record.payload_digest = check.hexdigest()
+        if record.headers.get("warc-type") == "revisit":
+            record.payload_bytes, record.payload_digest = int(record.http.get("content-length") or 0), stated.value
+        elif not stated.fits():
+            raise BrokenArchive(f"the payload of {record.headers.get('warc-record-id')} does not match its digest")
         if member.rest() != b"\r\n\r\n":
             raise BrokenArchive("a record is longer than its stated length")
         yield record
@@ -158,7 +205,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 100) -> Dat
                     target.create_dir(place, recursive=True)
                     name = f"pages-{uuid.uuid4().hex}.warc.gz"
                     path, output = f"{folder}/{name}", target.open_output_stream(f"{place}/{name}", compression=None)
-                output.write(record_bytes(str(row["page_id"]), row["url"], row["html"].encode(), row["digest"],
+                output.write(record_bytes(None if row["page_id"] is None else str(row["page_id"]), row["url"], row["html"].encode(), row["digest"],
                                           None if row["refers_to"] is None else str(row["refers_to"])))
                 records += 1
         if output is not None:
@@ -176,7 +223,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     Returns ``page_id`` (text), ``payload_bytes``, ``payload_digest``, ``record_type``
     and ``refers_to`` (text, null for responses).
     """
-    number = lambda value: value and value.removeprefix("<urn:page:").removesuffix(">")
+    number = lambda value: None if value in (None, NO_PAGE) else value.removeprefix("<urn:page:").removesuffix(">")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -191,8 +238,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 rows = []
                 with system.open_input_stream(place, compression=None) as source:
                     for record in read_records(source):
-                        rows.append((number(record.headers["warc-record-id"]), record.payload_bytes, record.payload_digest,
-                                     record.headers["warc-type"], number(record.headers.get("warc-refers-to"))))
+                        rows.append((number(record.headers.get("warc-record-id")), record.payload_bytes, record.payload_digest,
+                                     record.headers.get("warc-type"), number(record.headers.get("warc-refers-to"))))
                         if len(rows) == 5000:
                             yield packed(rows)
                             rows = []
@@ -212,5 +259,4 @@ def archive_pages(pages: DataFrame) -> DataFrame:
     folder = shared_folder(pages.sparkSession, "archives")
     kind = pages.schema["page_id"].dataType
     found = read_archives(write_archives(pages, folder))
-    named = lambda column: F.when(F.col(column) != "None", F.col(column).cast(kind)).alias(column)
-    return found.select(named("page_id"), "payload_bytes", "payload_digest", "record_type", named("refers_to"))
+    return found.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))

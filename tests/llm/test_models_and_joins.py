@@ -108,3 +108,12 @@ def test_texts_in_no_known_language_go_and_without_a_model_letters_are_enough(ta
     kept = lambda model: {r.doc_id for r in keep_known_languages(docs, model).collect()}
     assert kept(train_language_model(docs)) == set(range(40))
     assert kept(None) == {*range(40), 100}
+
+
+def test_repeated_ids_keep_all_links_however_rows_are_dealt(spark):
+    words = [f"w{i}" for i in range(60)]
+    one, near, other = " ".join(words), " ".join([*words[:-1], "x"]), " ".join(f"v{i}" for i in range(60))
+    rows = [(1, one), (2, near), (1, other), (3, other.replace("v0 ", "y "))]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        assert {r.component_id for r in jaccard_components(docs).collect()} == {1}

@@ -39,7 +39,7 @@ def test_quality_counts_match_their_definition(table):
 def test_quality_outlier_is_judged_within_its_own_group(table):
     plain = " ".join(f"word{i}" for i in range(80))
     rows = [(i, plain, "en", "prose", "") for i in range(50)] + [(99, plain.replace(" ", " | # "), "en", "prose", "")]
-    found = {r.doc_id: r.outlier for r in judge_quality(table(rows, DOCS), least_rows=10).collect()}
+    found = {r.doc_id: r.outlier for r in judge_quality(table(rows, DOCS), prior_rows=10).collect()}
     assert found[99] == "symbols" and set(found[i] for i in range(50)) == {None}
 
 
