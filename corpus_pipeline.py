@@ -20,13 +20,23 @@ from headway.llm.token_files import store_token_ids
 from headway.session import new_work_dir
 
 
+#: Documents that a task hands to Python at once; they may be long, and executors run several tasks.
+BATCH_DOCUMENTS = 1000
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language."""
+    _in_small_batches(spark)
     return keep_known_languages(docs, train_language_model(docs))
 
 
 def first_of_each_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _in_small_batches(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
@@ -46,6 +56,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     Documents come in a shuffled order, so that the copies which the mix makes of one
     don't lie next to each other.
     """
+    _in_small_batches(spark)
     return store_token_ids(docs, tokenizer_file(), order=F.xxhash64(F.monotonically_increasing_id()))
 
 
