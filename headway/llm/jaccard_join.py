@@ -39,7 +39,7 @@ from headway.session import new_work_dir
 #: Shingles held by one search block, at eight bytes each.
 BLOCK_SHINGLES = 500_000
 #: Shingles that one hash bucket holds on average at most, so that buckets don't grow with the corpus.
-BUCKET_SHINGLES = 8_000_000
+BUCKET_SHINGLES = 1_500_000
 #: Most list entries probed in one vectorised step.
 PROBES_AT_ONCE = 1 << 20
 
@@ -102,11 +102,20 @@ def _dealt_shingles(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(deal, "chunk string, bucket int, ids binary, sizes binary, owners binary, counts binary, tokens binary")
 
 
+def _occurrences(tokens: np.ndarray) -> np.ndarray:
+    """How often each entry's value occurs among all."""
+    order = np.argsort(tokens)
+    ends = np.flatnonzero(np.diff(tokens[order])) + 1
+    counts = np.diff(ends, prepend=0, append=len(tokens)).astype(np.int32)
+    spread = np.empty(len(tokens), np.int32)
+    spread[order] = np.repeat(counts, counts)
+    return spread
+
+
 def _shared_only(rows: pd.DataFrame) -> pd.DataFrame:
     """Keep a bucket's shingles that occur in two documents or more, with that number."""
     tokens = np.frombuffer(b"".join(rows["tokens"]), dtype=np.uint64)
-    _, place, spread = np.unique(tokens, return_inverse=True, return_counts=True)
-    spread = np.minimum(spread, 2**31 - 1).astype(np.int32)[place]
+    spread = _occurrences(tokens)
     kept, end = [], 0
     for row in rows.itertuples(index=False):
         counts = np.frombuffer(row.counts, dtype=np.int32)

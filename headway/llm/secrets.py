@@ -5,6 +5,9 @@ words, dates, repeats, keyboard walks and, for the rest, single characters.  Dyn
 programming finds the cheapest cut.  A value that stays expensive is a real secret;
 "changeme" or "12345678" is not.  Which words are common is counted over the corpus,
 so "the password is somewhere" names no secret while random letters do.
+
+The corpus has any number of words and values.  So each distinct value is joined with
+just the words that it holds, and no task or driver has the whole dictionary.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.spans import Span, apart, digest, in_order, joined, matches
 from headway.llm.text_arrays import LETTERS, WORD_STEP, chunks, mix, span_hashes, text_buffers, word_spans
+from headway.session import new_work_dir
 
 KINDS = ["assign", "access", "hex", "password"]
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
@@ -39,10 +43,12 @@ SPOKEN = """required incorrect invalid missing expired correct stored encrypted
 reset needed unknown wrong secure stolen shared falsch richtig erforderlich abgelaufen geheim incorrecto incorrecta obligatorio
 obligatoria caducado obligatoire expiré invalide""".split()
 _RANK = {word: rank + 1 for rank, word in enumerate(COMMON + SPOKEN)}
-#: A corpus adds its MOST_WORDS most frequent words, as far as LEAST_TEXTS texts hold them outside credential values.
-MOST_WORDS, LEAST_TEXTS = 100_000, 3
-#: Letters of the longest word that is looked up.
+#: A word is common from so many texts on that hold it outside credential values.  Rarer ones may be secrets themselves.
+LEAST_TEXTS = 3
+#: Letters of the longest dictionary word.  Longer words are mostly compounds, which the cut takes apart.
 _LONGEST = 24
+#: Characters of the longest group whose repetition counts as one part.
+_LONGEST_GROUP = 16
 _PLAIN = str.maketrans("013457@$!", "oleastasi")
 KEY_ROWS = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz"]
 _NEXT = {(a, b) for row in KEY_ROWS for a, b in zip(row, row[1:])} | {(b, a) for row in KEY_ROWS for a, b in zip(row, row[1:])}
@@ -60,8 +66,8 @@ def _without_values(text: str) -> str:
     return text
 
 
-def word_ranks(docs: DataFrame) -> dict[str, int]:
-    """Ranks of common words: the fixed lists first, then the words that most texts of ``docs`` hold.
+def word_ranks(docs: DataFrame) -> DataFrame:
+    """``word`` and ``rank`` of all common words of ``docs``: how many words are in as many texts or more.
 
     Credential values are left out, or a password that is copied often would pass for a word.
     """
@@ -78,23 +84,30 @@ def word_ranks(docs: DataFrame) -> dict[str, int]:
                 spelled = [raw[a:b].decode().lower() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(spelled, pa.string()), pa.array(texts, pa.int64())], ["word", "texts"])
 
-    frequent = docs.select("text").mapInArrow(count, "word string, texts long").where(
-        F.length("word").between(3, _LONGEST)).groupBy("word").agg(F.sum("texts").alias("texts")).where(
-        F.col("texts") >= LEAST_TEXTS).orderBy(F.desc("texts"), "word").limit(MOST_WORDS)
-    return {row["word"]: len(_RANK) + rank + 1 for rank, row in enumerate(frequent.collect())} | _RANK
+    counted = docs.select("text").mapInArrow(count, "word string, texts long").where(
+        F.length("word").between(3, _LONGEST)).groupBy("word").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
+    path = f"{new_work_dir(docs.sparkSession, 'words')}/counted"
+    counted.write.parquet(path)
+    counted = docs.sparkSession.read.schema(counted.schema).parquet(path)
+    # Far fewer numbers of texts occur than words.
+    ranks = counted.groupBy("texts").count().select("texts", F.sum("count").over(Window.orderBy(F.desc("texts"))).alias("rank"))
+    return counted.join(ranks, "texts").select("word", "rank")
 
 
 def guess_cost(value: str, ranks: dict[str, int] = _RANK) -> float:
     """Decimal logarithm of the guesses that the cheapest way to build ``value`` takes; ``ranks`` has the common words.
 
-    Each part also costs one factor of two for having been chosen.  The time is in
-    proportion to the length: words and dates are short, and walks and repeats
-    are extended from the part before.
+    Each part also costs one factor of two for having been chosen.  Copies of the
+    group of characters before them cost their number.  Walks and runs of one character
+    are parts from their beginning on.  The time is in proportion to the
+    length: words, dates and repeated groups are short, and walks and repeats are
+    extended from the part before.
     """
     lower, choice = value.lower(), log10(2)
     plain = lower.translate(_PLAIN)
     best = [0.0] + [float("inf")] * len(value)
     walk = same = 0
+    again = [0] * (_LONGEST_GROUP + 1)
     for end in range(1, len(value) + 1):
         best[end] = min(best[end], best[end - 1] + _character_cost(value[end - 1]))
         walk = walk + 1 if end > 1 and (lower[end - 2], lower[end - 1]) in _NEXT else 0
@@ -102,6 +115,11 @@ def guess_cost(value: str, ranks: dict[str, int] = _RANK) -> float:
         for run in (walk, same):
             if run >= 2:
                 best[end] = min(best[end], best[end - run - 1] + log10(50 * (run + 1)) + choice)
+        for size in range(2, min(_LONGEST_GROUP, end - 1) + 1):
+            again[size] = again[size] + 1 if value[end - 1] == value[end - 1 - size] else 0
+            copies = again[size] // size
+            if copies:
+                best[end] = min(best[end], best[end - copies * size] + log10(copies + 1) + choice)
         for start in range(max(0, end - _LONGEST), end - 2):
             rank = ranks.get(lower[start:end]) or 4 * ranks.get(plain[start:end], 0)
             if rank:
@@ -122,21 +140,45 @@ def base_spans(text: str) -> list[Span]:
     ], KINDS)
 
 
-def costly_values(text: str, least_cost: float, ranks: dict[str, int] = _RANK) -> list[Span]:
-    """Values in a credential context that take at least 10 to the ``least_cost`` guesses."""
-    return [("password", m.start(1), m.end(1)) for m in CREDENTIAL.finditer(text)
-            if len(m[1]) >= 6 and guess_cost(m[1].rstrip(".,;:!?)"), ranks) >= least_cost]
+def value_spans(text: str) -> list[Span]:
+    """Values of at least six characters in a credential context."""
+    return [("password", m.start(1), m.end(1)) for m in CREDENTIAL.finditer(text) if len(m[1]) >= 6]
+
+
+def _parts(value: str) -> set[str]:
+    """What of a value may be a word: its pieces, as they are and with digits and signs read as letters."""
+    lower = value.lower()
+    return {form[a:b] for form in {lower, lower.translate(_PLAIN)} for a in range(len(form) - 2) for b in range(a + 3, min(len(form), a + _LONGEST) + 1)}
+
+
+def guess_costs(values: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``value`` and ``cost`` of each distinct value, given the ``rank`` of common words."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column("value").to_pylist():
+                parts = sorted(_parts(value)) or [""]
+                yield pa.RecordBatch.from_arrays([pa.array([value] * len(parts)), pa.array(parts)], ["value", "word"])
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            costs = [guess_cost(row["value"], {word["word"]: len(_RANK) + word["rank"] for word in row["words"]} | _RANK) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("value"), pa.array(costs, pa.float64())], ["value", "cost"])
+
+    known = values.distinct().mapInArrow(cut, "value string, word string").join(ranks, "word", "left").groupBy("value").agg(
+        F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("word", "rank"))).alias("words"))
+    return known.mapInArrow(cost, "value string, cost double")
 
 
 def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
     """Find secrets in each text of ``docs (doc_id, text)``.
 
     Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access`` and ``n_hex``
-    (base spans), ``base_sha256`` of the base spans, and ``spans``: these and the
-    costly values beside them, as ``kind:start:end`` by start and joined by commas.  A
-    null or empty text has none.  Other columns are ignored.
+    (base spans), ``base_sha256`` of the base spans, and ``spans``: these and the values
+    beside them that take at least 10 to the ``least_cost`` guesses, as ``kind:start:end``
+    by start and joined by commas.  A null or empty text has none.  Other columns are
+    ignored.
     """
-    ranks = word_ranks(docs)
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "secrets")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,13 +186,29 @@ def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 base = base_spans(text)
-                more = apart(costly_values(text, least_cost, ranks), base)
-                rows.append((*(sum(s[0] == k for s in base) for k in KINDS[:3]), digest(base), joined(in_order(base + more, KINDS))))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:3]), *(pa.array(c, pa.string()) for c in columns[3:])],
-                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+                beside = [{"start": a, "span": f"{kind}:{a}:{b}", "value": text[a:b].rstrip(".,;:!?)")} for kind, a, b in apart(value_spans(text), base)]
+                rows.append((*(sum(s[0] == k for s in base) for k in KINDS[:3]), digest(base),
+                             [{"start": s[1], "kind": KINDS.index(s[0]), "span": joined([s])} for s in base], beside))
+            columns = list(zip(*rows)) or [()] * 6
+            base_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("span", pa.string())]))
+            beside_type = pa.list_(pa.struct([("start", pa.int32()), ("span", pa.string()), ("value", pa.string())]))
+            kinds = [pa.int64()] * 3 + [pa.string(), base_type, beside_type]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, kinds)],
+                                             ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "base", "beside"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+    docs.select("doc_id", "text").mapInArrow(
+        scan, f"doc_id {kind}, n_assign long, n_access long, n_hex long, base_sha256 string, "
+        "base array<struct<start: int, kind: int, span: string>>, beside array<struct<start: int, span: string, value: string>>"
+    ).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/scanned")
+    scanned = spark.read.parquet(f"{work}/scanned")
+
+    values = scanned.select("row", F.explode("beside").alias("found")).select("row", "found.*")
+    costly = guess_costs(values.select("value"), word_ranks(docs)).where(F.col("cost") >= least_cost)
+    more = values.join(costly, "value").groupBy("row").agg(
+        F.collect_list(F.struct("start", F.lit(KINDS.index("password")).alias("kind"), "span")).alias("more"))
+    every = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start: int, kind: int, span: string>>"))))
+    beside = scanned.where(F.size("beside") > 0).join(more, "row", "left")
+    plain = scanned.where(F.size("beside") == 0).withColumn("more", F.lit(None).cast(more.schema["more"].dataType))
+    return plain.unionByName(beside).select(
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.array_join(F.transform(every, lambda s: s["span"]), ",").alias("spans"))
