@@ -76,6 +76,20 @@ def find_unaccepted_values(df: DataFrame, relation: str, column: str, accepted:
     )
 
 
+def key_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many rows hold each non-NULL value of each text column: ``column_name``, ``value`` and ``row_count``, in one scan."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    return df.select(pairs.alias("key")).select("key.*").where("value is not null").groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("row_count"))
+
+
+def find_orphan_keys(counts: DataFrame, relation: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """``find_orphans`` over a child's ``key_counts``, so that a table with many relationships is read once."""
+    values = counts.where(F.col("column_name") == column)
+    orphans = values.join(parent.select(F.col(parent_column).alias("value")), "value", "left_anti")
+    return orphans.select(F.lit(relation).alias("relation"), "column_name", "value", F.col("row_count").cast("bigint"))
+
+
 def find_orphans(child: DataFrame, relation: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL child values with no exactly equal parent value, one row per value."""
     keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()

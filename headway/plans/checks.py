@@ -78,7 +78,7 @@ def unique_key_check(spark: SparkSession, root: str) -> DataFrame:
 def accepted_values_check(spark: SparkSession, root: str) -> DataFrame:
     """Values outside the accepted sets of the accepted-value rules."""
     m = TransitModel(spark, root)
-    built = m.marts_over(m.stored_fact)
+    built = m.marts_over(m.stored_delay_counts)
     rules = [(m.stg_trips, "stg_trips", "direction_id", [0, 1])]
     rules += [(m.stg_calendar, "stg_calendar", day, [0, 1])
               for day in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")]
@@ -94,37 +94,55 @@ def accepted_values_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+RELATIONSHIP_RULES = [
+    ("stg_trips", "route_id", "stg_routes", "route_id"),
+    ("stg_stop_times", "trip_id", "stg_trips", "trip_id"),
+    ("stg_stop_times", "stop_id", "stg_stops", "stop_id"),
+    ("stg_stop_updates", "route_id", "stg_routes", "route_id"),
+    ("stg_stop_updates", "stop_id", "stg_stops", "stop_id"),
+    ("realtime_trip_matches", "static_trip_id", "stg_trips", "trip_id"),
+    ("stop_prediction_comparisons", "static_trip_id", "stg_trips", "trip_id"),
+    ("stop_prediction_comparisons", "stop_id", "stg_stops", "stop_id"),
+    ("fct_stop_predictions", "static_trip_id", "dim_trips", "trip_id"),
+    ("fct_stop_predictions", "stop_id", "dim_stops", "stop_id"),
+    ("fct_stop_predictions", "route_id", "dim_routes", "route_id"),
+    (marts.ROUTE_MART, "route_id", "dim_routes", "route_id"),
+    (marts.STOP_ROUTE_MART, "stop_id", "dim_stops", "stop_id"),
+    (marts.STOP_ROUTE_MART, "route_id", "dim_routes", "route_id"),
+    (marts.STOP_MART, "stop_id", "dim_stops", "stop_id"),
+    ("route_scope", "route_id", "dim_routes", "route_id"),
+]
+
+
+def _orphans(spark: SparkSession, relations: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """The findings of every relationship rule, by child and column.
+
+    Each child's keys are counted once and stored.  The comparisons are the fact without
+    its delay, so they share its counts.
+    """
+    work, found = new_work_dir(spark, "keys"), {}
+    children: dict[str, set[str]] = {}
+    shared = {"stop_prediction_comparisons": "fct_stop_predictions"}
+    for child, column, *_ in RELATIONSHIP_RULES:
+        children.setdefault(shared.get(child, child), set()).add(column)
+    for child, columns in children.items():
+        quality.key_counts(relations[child], sorted(columns)).write.parquet(f"{work}/{child}")
+    for child, column, parent, parent_column in RELATIONSHIP_RULES:
+        counts = spark.read.schema("column_name string, value string, row_count bigint").parquet(f"{work}/{shared.get(child, child)}")
+        found[child, column] = quality.find_orphan_keys(counts, child, column, relations[parent], parent_column)
+    return found
+
+
 def relationship_check(spark: SparkSession, root: str) -> DataFrame:
     """Child keys without a parent row, over the relationship rules.
 
-    The fact is stored once and the comparisons and marts are read from it,
-    so the rules on them do not each recompute the model.
+    The fact is stored once, and the marts come from its delay counts.
     """
     m = TransitModel(spark, root)
-    fact = m.stored_fact
-    comparisons = fact.drop("predicted_delay_seconds")
-    built = m.marts_over(fact)
-    rules = [
-        (m.stg_trips, "stg_trips", "route_id", m.stg_routes, "route_id"),
-        (m.stg_stop_times, "stg_stop_times", "trip_id", m.stg_trips, "trip_id"),
-        (m.stg_stop_times, "stg_stop_times", "stop_id", m.stg_stops, "stop_id"),
-        (m.stg_stop_updates, "stg_stop_updates", "route_id", m.stg_routes, "route_id"),
-        (m.stg_stop_updates, "stg_stop_updates", "stop_id", m.stg_stops, "stop_id"),
-        (m.realtime_trip_matches, "realtime_trip_matches", "static_trip_id", m.stg_trips, "trip_id"),
-        (comparisons, "stop_prediction_comparisons", "static_trip_id", m.stg_trips, "trip_id"),
-        (comparisons, "stop_prediction_comparisons", "stop_id", m.stg_stops, "stop_id"),
-        (fact, "fct_stop_predictions", "static_trip_id", m.dim_trips, "trip_id"),
-        (fact, "fct_stop_predictions", "stop_id", m.dim_stops, "stop_id"),
-        (fact, "fct_stop_predictions", "route_id", m.dim_routes, "route_id"),
-        (built[marts.ROUTE_MART], marts.ROUTE_MART, "route_id", m.dim_routes, "route_id"),
-        (built[marts.STOP_ROUTE_MART], marts.STOP_ROUTE_MART, "stop_id", m.dim_stops, "stop_id"),
-        (built[marts.STOP_ROUTE_MART], marts.STOP_ROUTE_MART, "route_id", m.dim_routes, "route_id"),
-        (built[marts.STOP_MART], marts.STOP_MART, "stop_id", m.dim_stops, "stop_id"),
-        (m.route_scope, "route_scope", "route_id", m.dim_routes, "route_id"),
-    ]
-    return quality.union_findings(
-        spark, [quality.find_orphans(child, rel, col, parent, pcol) for child, rel, col, parent, pcol in rules]
-    )
+    names = ("stg_trips", "stg_routes", "stg_stops", "stg_stop_times", "stg_stop_updates", "realtime_trip_matches",
+             "dim_trips", "dim_stops", "dim_routes", "route_scope")
+    relations = {name: getattr(m, name) for name in names} | {"fct_stop_predictions": m.stored_fact} | m.marts_over(m.stored_delay_counts)
+    return quality.union_findings(spark, list(_orphans(spark, relations).values()))
 
 
 MISMATCH_SCHEMA = "mart_name string, column_name string, expected_type string, actual_type string"
@@ -240,7 +258,7 @@ def quality_report(spark: SparkSession, root: str, now: datetime | None = None)
         "stg_stop_times": model.stg_stop_times, "stg_stop_updates": model.stg_stop_updates,
         "stg_calendar": model.stg_calendar, "stg_calendar_dates": model.stg_calendar_dates,
         "active_services_by_date": model.active_services_by_date, "realtime_trips": model.realtime_trips,
-        "realtime_trip_matches": model.realtime_trip_matches,
+        "realtime_trip_matches": model.stored_trip_matches,
         "stop_prediction_comparisons": fact.drop("predicted_delay_seconds"),
         "dim_routes": model.dim_routes, "dim_stops": model.dim_stops, "dim_trips": model.dim_trips,
         "fct_stop_predictions": fact, "route_scope": model.route_scope, **stored_marts,
@@ -277,27 +295,8 @@ def quality_report(spark: SparkSession, root: str, now: datetime | None = None)
         rows.append(_report_row(table, f"accepted_values:{column}",
                                 quality.find_unaccepted_values(relations[table], table, column, values)))
 
-    relationship_rules = [
-        ("stg_trips", "route_id", "stg_routes", "route_id"),
-        ("stg_stop_times", "trip_id", "stg_trips", "trip_id"),
-        ("stg_stop_times", "stop_id", "stg_stops", "stop_id"),
-        ("stg_stop_updates", "route_id", "stg_routes", "route_id"),
-        ("stg_stop_updates", "stop_id", "stg_stops", "stop_id"),
-        ("realtime_trip_matches", "static_trip_id", "stg_trips", "trip_id"),
-        ("stop_prediction_comparisons", "static_trip_id", "stg_trips", "trip_id"),
-        ("stop_prediction_comparisons", "stop_id", "stg_stops", "stop_id"),
-        ("fct_stop_predictions", "static_trip_id", "dim_trips", "trip_id"),
-        ("fct_stop_predictions", "stop_id", "dim_stops", "stop_id"),
-        ("fct_stop_predictions", "route_id", "dim_routes", "route_id"),
-        (marts.ROUTE_MART, "route_id", "dim_routes", "route_id"),
-        (marts.STOP_ROUTE_MART, "stop_id", "dim_stops", "stop_id"),
-        (marts.STOP_ROUTE_MART, "route_id", "dim_routes", "route_id"),
-        (marts.STOP_MART, "stop_id", "dim_stops", "stop_id"),
-        ("route_scope", "route_id", "dim_routes", "route_id"),
-    ]
-    for child, column, parent, parent_column in relationship_rules:
-        rows.append(_report_row(child, f"relationship:{column}", quality.find_orphans(
-            relations[child], child, column, relations[parent], parent_column)))
+    for (child, column), orphans in _orphans(spark, relations).items():
+        rows.append(_report_row(child, f"relationship:{column}", orphans))
 
     contract_rows = []
     for name, mart in stored_marts.items():

@@ -194,6 +194,16 @@ class TransitModel:
         """The fact written once under the shared folder, for jobs that read it many times."""
         return self._written(self.fct_stop_predictions, "fact")
 
+    @cached_property
+    def stored_trip_matches(self) -> DataFrame:
+        """The trip matches written once, for jobs that read them many times."""
+        return self._written(self.realtime_trip_matches, "trip-matches")
+
+    @cached_property
+    def stored_delay_counts(self) -> DataFrame:
+        """The in-scope delay counts of the stored fact, from which all marts can be built in small reads."""
+        return self._written(marts.delay_counts(marts.scope_routes(self.stored_fact, self.route_scope), self.tz), "delay-counts")
+
     def marts_over(self, fact: DataFrame) -> dict[str, DataFrame]:
         """The three hourly marts over a given fact (the model's own, or a stored one)."""
         return {

@@ -66,3 +66,12 @@ def test_freshness_gate_blocks_on_error(spark):
     with pytest.raises(quality.StaleSourceError):
         quality.require_fresh(quality.freshness(df, "ingested_at_utc", datetime(2026, 11, 9, 12, 0)))
     assert quality.require_fresh(quality.freshness(df, "ingested_at_utc", datetime(2026, 11, 9, 11, 5))) == "pass"
+
+
+def test_gate_blocks_on_errors_and_returns_warnings(spark):
+    from headway.plans.checks import REPORT_SCHEMA, QualityGateError, require_passing
+
+    rows = [("t", "unique:a", "error", 0, "pass"), ("t", "relationship:b", "warn", 3, "warn")]
+    assert [r.rule for r in require_passing(spark.createDataFrame(rows, REPORT_SCHEMA))] == ["relationship:b"]
+    with pytest.raises(QualityGateError, match="t.unique:c"):
+        require_passing(spark.createDataFrame([*rows, ("t", "unique:c", "error", 1, "fail")], REPORT_SCHEMA))
