@@ -23,6 +23,18 @@ def test_counts_of_parts_give_the_marts_of_the_whole(spark, scratch):
     assert rows_of_spark(marts.delay_histogram(counts, model.route_scope)) == rows_of_spark(marts.delay_histogram(fact, model.route_scope))
 
 
+def test_stored_counts_hold_the_routes_in_scope_and_follow_it(spark, scratch):
+    model = TransitModel(spark, data_root("sf0.001"))
+    fact_store.write_full_fact(model.stored_fact, f"{scratch}/fact")
+    routes = [row.route_id for row in model.stored_fact.select("route_id").distinct().orderBy("route_id").collect()]
+    for chosen in (routes[:1], routes[:2], routes[1:2]):
+        scope = spark.createDataFrame([(route,) for route in chosen], "route_id string")
+        fact_store.current_counts(spark, f"{scratch}/fact", model.tz, scope)
+        counted = spark.read.parquet(f"{scratch}/fact_delay_counts").groupBy("route_id").agg(F.sum("predictions"))
+        expected = marts.scope_routes(model.stored_fact, scope).groupBy("route_id").count()
+        assert rows_of_spark(counted) == rows_of_spark(expected)
+
+
 def test_rollups_cover_every_mix_with_true_medians(spark):
     model = TransitModel(spark, data_root("sf0.001"))
     tz = "America/New_York"
