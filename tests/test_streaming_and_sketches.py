@@ -30,6 +30,23 @@ def test_stream_marts_equal_batch_after_restart(spark, scratch):
         assert rows_of_spark(streaming_marts.read_mart(spark, marts_dir, name)) == rows_of_spark(expected)
 
 
+def test_counts_of_files_read_only_dates_with_new_files(spark, scratch):
+    model = TransitModel(spark, data_root("sf0.001"))
+    fact, path, counts = model.stored_fact, f"{scratch}/fact", f"{scratch}/counts"
+    total = lambda: fact_store.counts_of_files(spark, path, counts, "UTC", model.route_scope).agg(F.sum("predictions")).first()[0]
+    files = lambda: set(spark.read.parquet(counts).inputFiles())
+    scoped = marts.scope_routes(fact, model.route_scope)
+    fact_store.write_full_fact(fact, path)
+    assert total() == scoped.count()
+    before = files()
+    assert total() == scoped.count() and files() == before
+    day = scoped.select(F.to_date("ingested_at_utc")).first()[0]
+    more = fact.where(F.to_date("ingested_at_utc") == F.lit(day))
+    fact_store.with_partition(more).write.mode("append").partitionBy(fact_store.PARTITION).parquet(path)
+    assert total() == scoped.count() + marts.scope_routes(more, model.route_scope).count()
+    assert files() != before and all(f"{fact_store.PARTITION}={day}/" in file for file in files() ^ before)
+
+
 def test_approx_quartiles_within_bound(spark):
     model = TransitModel(spark, data_root("sf0.01"))
     approx = marts.approx_route_delay_quantiles(model.fct_stop_predictions, model.route_scope)
