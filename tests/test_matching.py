@@ -88,3 +88,27 @@ def test_batch_fact_keeps_matches_seen_under_another_route(spark, tmp_path):
     expected = full.fct_stop_predictions.where(cutoff)
     assert rows_of_spark(batch) == rows_of_spark(expected)
     assert {r.static_trip_id for r in batch.collect()} == {"G-WKD_100_A", "G-WKD_100_B"}
+
+
+def test_comparisons_are_shuffled_before_they_are_multiplied_out(spark):
+    minutes, trips = 30, 40
+    at = F.timestamp_seconds(F.lit(1793600000) + F.col("id") * 60)
+    updates = spark.range(minutes).select(
+        F.lit("").alias("trip_id"), F.lit(D1).alias("start_date"), F.lit("S").alias("stop_id"), at.alias("ingested_at_utc"),
+        F.when(F.col("id") > 0, at).alias("arrival_time"))
+    updates = updates.union(updates.limit(1))  # a capture stored twice counts twice
+    schedule = spark.range(trips).select(
+        F.lit("").alias("realtime_trip_id"), F.col("id").cast("string").alias("static_trip_id"), F.lit(D1).alias("realtime_trip_start_date"),
+        F.lit("S").alias("stop_id"), F.lit("A").alias("route_id"), at.alias("scheduled_arrival_utc"))
+    groups = matching.comparison_groups(updates, schedule)
+    assert groups.count() == 1
+    rows = rows_of_spark(matching.comparisons_of_groups(groups))
+    assert sum(rows.values()) == (minutes + 1) * trips
+    assert rows == rows_of_spark(matching.stop_prediction_comparisons(None, updates, None, "UTC", schedule=schedule))
+
+
+def test_stored_fact_is_not_shuffled_after_it_is_multiplied_out(spark):
+    model = TransitModel(spark, data_root("odd"))
+    assert rows_of_spark(model.dated_fact) == rows_of_spark(model.fct_stop_predictions)
+    plan = model.dated_fact._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Sort [ingest_date")
