@@ -4,7 +4,10 @@ from datetime import date, datetime, timezone
 
 import pytest
 
-from headway.operators.facts import FACT_COLUMNS
+from pyspark.sql import functions as F
+
+from headway.operators import matching
+from headway.operators.facts import FACT_COLUMNS, fact_of_groups, groups_of_fact
 from headway.sources import fact_store
 
 SCHEMA = ("realtime_trip_id string, static_trip_id string, realtime_trip_start_date date, stop_id string, "
@@ -123,3 +126,41 @@ def test_refresh_after_a_merge_that_stopped_half_way_takes_in_all_rows(spark, sc
     refresh()
     assert stored(spark, target) == [old, first, last]
     assert fact_store.lookback_cutoff(spark, target) == datetime(2026, 11, 5, 8, 30, tzinfo=timezone.utc)
+
+
+def groups_of_a_day(spark, minutes, trips):
+    """One stop's predictions without a trip ID, a minute apart, beside all trips of the day."""
+    at = F.timestamp_seconds(F.lit(1793600000) + F.col("id") * 60)
+    updates = spark.range(minutes).select(
+        F.lit("").alias("trip_id"), F.lit(date(2026, 11, 2)).alias("start_date"), F.lit("S").alias("stop_id"),
+        at.alias("ingested_at_utc"), F.when(F.col("id") > 0, at).alias("arrival_time"))
+    schedule = spark.range(trips).select(
+        F.lit("").alias("realtime_trip_id"), F.col("id").cast("string").alias("static_trip_id"),
+        F.lit(date(2026, 11, 2)).alias("realtime_trip_start_date"), F.lit("S").alias("stop_id"), F.lit("A").alias("route_id"),
+        at.alias("scheduled_arrival_utc"))
+    return matching.comparison_groups(updates, schedule)
+
+
+def test_stored_fact_is_as_large_as_its_sources_not_their_product(spark, scratch):
+    groups, target = groups_of_a_day(spark, 50, 3000), f"{scratch}/fact"
+    fact_store.write_full_fact(groups, target)
+    held = fact_store.read_groups(spark, target).agg(F.sum(F.size("predicted") + F.size("scheduled")), F.max(F.size("scheduled"))).first()
+    assert held[0] <= 3 * 50 + 3000 and held[1] <= matching.SCHEDULED_IN_GROUP
+    rows = fact_store.read_fact(spark, target)
+    assert (rows.count(), rows.distinct().count(), rows.where("predicted_delay_seconds is null").count()) == (150_000, 150_000, 3000)
+
+
+def test_merging_groups_equals_merging_their_rows(spark, scratch):
+    """Some keys of the batch are repeated through the schedule, some across service dates, and some not."""
+    noon = datetime(2026, 11, 2, 12, 0)
+    single = frame(spark, [fact_row("a", "S", noon, 1), fact_row("b", "S", noon, 2), *[(None, *fact_row("n", "S", noon, delay)[1:]) for delay in (3, 4)]])
+    other_day = single.where("realtime_trip_id = 'b'").withColumn("realtime_trip_start_date", F.lit(date(2026, 11, 3)))
+    batch = groups_of_a_day(spark, 3, 4).unionByName(groups_of_fact(single.unionByName(other_day)))
+    found = []
+    for name, form in (("groups", batch), ("rows", fact_of_groups(batch))):
+        fact_store.write_full_fact(frame(spark, [fact_row("a", "S", noon, 9), fact_row("b", "S", noon, 9)]), f"{scratch}/{name}")
+        outcome = fact_store.merge_fact(spark, f"{scratch}/{name}", form, f"{scratch}/{name}_rejects", f"{scratch}/work")
+        found.append((outcome, sorted(stored(spark, f"{scratch}/{name}"), key=str), sorted(stored(spark, f"{scratch}/{name}_rejects"), key=str)))
+    assert found[0] == found[1]
+    assert found[0][0].rejected_rows == 14
+    assert sorted((row[0] or "", row[8]) for row in found[0][1]) == [("", 3), ("", 4), ("a", 1), ("b", 9)]
