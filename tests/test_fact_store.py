@@ -1,5 +1,6 @@
 """Stored fact: strict lookback cutoff, keyed merge, rejected duplicates, empty targets, reruns."""
 
+from collections import Counter
 from datetime import date, datetime, timezone
 
 import pytest
@@ -160,7 +161,8 @@ def test_merging_groups_equals_merging_their_rows(spark, scratch):
     for name, form in (("groups", batch), ("rows", fact_of_groups(batch))):
         fact_store.write_full_fact(frame(spark, [fact_row("a", "S", noon, 9), fact_row("b", "S", noon, 9)]), f"{scratch}/{name}")
         outcome = fact_store.merge_fact(spark, f"{scratch}/{name}", form, f"{scratch}/{name}_rejects", f"{scratch}/work")
-        found.append((outcome, sorted(stored(spark, f"{scratch}/{name}"), key=str), sorted(stored(spark, f"{scratch}/{name}_rejects"), key=str)))
+        found.append((outcome, *[Counter(tuple(r) for r in fact_store.read_fact(spark, f"{scratch}/{part}").collect())
+                                 for part in (name, f"{name}_rejects")]))
     assert found[0] == found[1]
     assert found[0][0].rejected_rows == 14
-    assert sorted((row[0] or "", row[8]) for row in found[0][1]) == [("", 3), ("", 4), ("a", 1), ("b", 9)]
+    assert sorted((row[0] or "", row[8]) for row in found[0][1].elements()) == [("", 3), ("", 4), ("a", 1), ("b", 9)]
