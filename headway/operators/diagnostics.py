@@ -93,19 +93,17 @@ def compare_schedules(supplemented_matches: DataFrame, regular_matches: DataFram
     )
 
 
-def reconcile_fact(upstream_fact: DataFrame, stored_fact: DataFrame) -> DataFrame:
+def reconcile_fact(upstream_counts: DataFrame, stored_counts: DataFrame) -> DataFrame:
     """Upstream against stored fact rows per route and service date, showing where a backfill is due.
 
-    Both sides are tagged and unioned, so one aggregation (NULL dates grouping
-    together) replaces a full outer join.
+    Takes the ``fact_rows`` of each route and date on both sides.  They are unioned, so one
+    aggregation (NULL dates grouping together) replaces a full outer join.
     """
     keys = ["route_id", "realtime_trip_start_date"]
-    tagged = upstream_fact.select(*keys, F.lit(1).alias("_up"), F.lit(0).alias("_st")).unionByName(
-        stored_fact.select(*keys, F.lit(0).alias("_up"), F.lit(1).alias("_st"))
-    )
-    counts = tagged.groupBy(*keys).agg(
-        F.sum("_up").cast("bigint").alias("upstream_rows"), F.sum("_st").cast("bigint").alias("stored_rows")
-    )
+    none = F.lit(0).cast("bigint")
+    sides = upstream_counts.select(*keys, F.col("fact_rows").alias("_up"), none.alias("_st")).unionByName(
+        stored_counts.select(*keys, none.alias("_up"), F.col("fact_rows").alias("_st")))
+    counts = sides.groupBy(*keys).agg(F.sum("_up").alias("upstream_rows"), F.sum("_st").alias("stored_rows"))
     return counts.select(*keys, "upstream_rows", "stored_rows",
                          (F.col("upstream_rows") - F.col("stored_rows")).alias("missing_rows"))
 

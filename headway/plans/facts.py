@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.functions.clock import instant
-from headway.operators import diagnostics
+from headway.operators import diagnostics, matching
+from headway.operators.facts import counts_of_groups
 from headway.plans.model import TransitModel
 from headway.session import new_work_dir, prepare
 from headway.sources import fact_store
@@ -99,5 +100,6 @@ def row_differences(spark: SparkSession, root: str, fact_path: str) -> DataFrame
 def reconcile(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
     """Upstream fact rows against the stored fact per route and service date."""
     prepare(spark)
-    upstream = TransitModel(spark, root).fct_stop_predictions
-    return diagnostics.reconcile_fact(upstream, fact_store.read_fact(spark, fact_path))
+    model = TransitModel(spark, root)
+    upstream = matching.comparison_counts(model.fact_updates, model.matched_schedule)
+    return diagnostics.reconcile_fact(upstream, counts_of_groups(fact_store.read_groups(spark, fact_path)))

@@ -1,12 +1,14 @@
-"""Differences of facts that are compared as groups, without making their rows first."""
+"""Differences and counts of facts that are compared as groups, without making their rows first."""
 
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from headway.operators import diagnostics
-from headway.operators.facts import fact_of_groups, groups_of_fact
+from headway.operators import diagnostics, matching
+from headway.operators.facts import counts_of_groups, fact_of_groups, groups_of_fact
+from headway.plans.model import TransitModel
 from headway.sources import fact_store
+from tests.conftest import data_root, rows_of_spark
 
 DAY = date(2026, 11, 2)
 
@@ -39,3 +41,11 @@ def test_rows_are_made_only_after_the_one_shuffle(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
     assert "Generate" not in plan[plan.index("Exchange "):]
+
+
+def test_counts_are_those_of_the_rows(spark):
+    model = TransitModel(spark, data_root("sf0.001"))
+    expected = rows_of_spark(model.fct_stop_predictions.groupBy("route_id", "realtime_trip_start_date").count())
+    assert expected
+    assert rows_of_spark(matching.comparison_counts(model.fact_updates, model.matched_schedule)) == expected
+    assert rows_of_spark(counts_of_groups(model.fact_groups)) == expected
