@@ -2,10 +2,11 @@
 
 import pytest
 
+from headway.operators import marts
 from headway.plans import checks, diagnostics, facts, models
 from headway.plans.model import TransitModel
 from headway.sources import fact_store
-from tests.conftest import data_root
+from tests.conftest import data_root, rows_of_spark
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -50,3 +51,12 @@ def test_history_scans_read_only_needed_columns(spark):
         if "gtfs_rt_stop_updates" in line and "ReadSchema" in line:
             schema = line.split("ReadSchema: ")[1]
             assert "departure_time_epoch" not in schema and "entity_id" not in schema
+
+
+def test_routes_out_of_scope_leave_before_the_history_is_shuffled(spark):
+    model = TransitModel(spark, data_root("sf0.001"))
+    assert rows_of_spark(model.scoped_fact) == rows_of_spark(
+        marts.scope_routes(model.fct_stop_predictions, model.route_scope))
+    plan = plan_text(model.scoped_fact)
+    history = next(line for line in plan.splitlines() if "LeftSemi" in line and "trip_id" in line and "realtime_trip_id" not in line)
+    assert "BroadcastHashJoin" in history
