@@ -148,13 +148,13 @@ def stop_delay_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_stop_routes(spark: SparkSession, root: str) -> DataFrame:
     """The ten stop-route pairs with the highest mean delay."""
     model = TransitModel(spark, root)
-    return marts.top_stop_routes(model.fct_stop_predictions, model.route_scope, 10)
+    return marts.top_stop_routes(model.scoped_fact, model.route_scope, 10)
 
 
 def top_stops(spark: SparkSession, root: str) -> DataFrame:
     """The ten stops with the highest mean delay across in-scope routes."""
     model = TransitModel(spark, root)
-    return marts.top_stops(model.fct_stop_predictions, model.route_scope, 10)
+    return marts.top_stops(model.scoped_fact, model.route_scope, 10)
 
 
 def hourly_route_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +165,7 @@ def hourly_route_trend(spark: SparkSession, root: str) -> DataFrame:
 def approx_route_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quartiles per in-scope route and local hour."""
     model = TransitModel(spark, root)
-    return marts.approx_route_delay_quantiles(model.fct_stop_predictions, model.route_scope, model.tz)
+    return marts.approx_route_delay_quantiles(model.scoped_fact, model.route_scope, model.tz)
 
 
 def stop_route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +176,7 @@ def stop_route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
 def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Predicted delays per in-scope route and local hour, counted by the minute."""
     model = TransitModel(spark, root)
-    return marts.delay_histogram(model.fct_stop_predictions, model.route_scope, model.tz)
+    return marts.delay_histogram(model.scoped_fact, model.route_scope, model.tz)
 
 
 def delay_rollups(spark: SparkSession, root: str) -> DataFrame:
