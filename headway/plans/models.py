@@ -182,4 +182,4 @@ def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
 def delay_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Delay metrics for every mix of one or all routes, local dates and hours of the day."""
     model = TransitModel(spark, root)
-    return marts.delay_rollups(model.fct_stop_predictions, model.route_scope, model.tz, model.tolerance)
+    return marts.delay_rollups(model.scoped_fact, model.route_scope, model.tz, model.tolerance)
