@@ -56,7 +56,7 @@ def test_history_scans_read_only_needed_columns(spark):
 def test_routes_out_of_scope_leave_before_the_history_is_shuffled(spark):
     model = TransitModel(spark, data_root("sf0.001"))
     assert rows_of_spark(model.scoped_fact) == rows_of_spark(
-        marts.scope_routes(model.fct_stop_predictions, model.route_scope))
+        marts.scope_routes(model.fct_stop_predictions, model.route_scope).select(model.scoped_fact.columns))
     plan = plan_text(model.scoped_fact)
     history = next(line for line in plan.splitlines() if "LeftSemi" in line and "trip_id" in line and "realtime_trip_id" not in line)
     assert "BroadcastHashJoin" in history
